@@ -1,7 +1,7 @@
-"""Time conversions.
+"""Time conversions, independent of the session time zone.
 
 Chain data carries UTC epoch seconds as integers or text; the scoring side
-stamps wall-clock times as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` text.
+stamps wall-clock times as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` text, which is UTC.
 """
 
 from __future__ import annotations
@@ -13,29 +13,35 @@ from chainrisk.functions.columns import as_col
 
 WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 SECONDS_PER_DAY = 86400
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
 
 
 def epoch_day(c: Column | str) -> Column:
-    """UTC calendar date of an epoch-seconds value, independent of session zone."""
+    """UTC calendar date of an epoch-seconds value."""
     c = as_col(c)
     return F.date_from_unix_date(F.floor(c / SECONDS_PER_DAY).cast("int"))
 
 
-def parse_wall_clock(c: Column | str) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss.SSSSSS`` text as a timestamp; NULL when it does not parse.
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp."""
+    micros = F.unix_micros(as_col(ts))
+    return F.date_from_unix_date(F.floor(micros / _MICROS_PER_DAY).cast("int"))
 
-    The text carries no zone; it is read in the session time zone, which jobs
-    pin to UTC.
-    """
-    return F.try_to_timestamp(as_col(c), F.lit(WALL_CLOCK_FORMAT))
 
+def utc_hour(ts: Column | str) -> Column:
+    """Start of the UTC hour holding a timestamp."""
+    micros = F.unix_micros(as_col(ts))
+    return F.timestamp_micros(F.floor(micros / _MICROS_PER_HOUR) * _MICROS_PER_HOUR)
 
-def wall_clock(c: Column | str | None = None) -> Column:
-    """Format a timestamp (default: the current time) as wall-clock text."""
-    ts = F.current_timestamp() if c is None else as_col(c)
-    return F.date_format(ts, WALL_CLOCK_FORMAT)
 
+def parse_wall_clock(c: Column | str) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss.SSSSSS`` text as a UTC instant; NULL when it does not parse."""
+    text = F.concat(as_col(c), F.lit(" +0000"))
+    return F.try_to_timestamp(text, F.lit(WALL_CLOCK_FORMAT + " xx"))
 
-def utc_hour(c: Column | str) -> Column:
-    """Start of the UTC hour that contains a timestamp."""
-    return F.date_trunc("hour", as_col(c))
+
+def wall_clock(c: Column | str | None = None) -> Column:
+    """Format a timestamp (default: the current time) as UTC wall-clock text."""
+    ts = F.current_timestamp() if c is None else as_col(c)
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), WALL_CLOCK_FORMAT)

@@ -35,6 +35,20 @@ def read_topic(spark: SparkSession, path: str | None = None, fmt: str = "parquet
     return reader.load(path) if path is not None else reader.load()
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts.
+
+    The source lists a directory or a glob; a single file is turned into a
+    one-file glob (its last character as a bracket class).
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def read_topic_stream(
     spark: SparkSession, path: str | None = None, fmt: str = "parquet", **options: str
 ) -> DataFrame:
@@ -42,4 +56,6 @@ def read_topic_stream(
     reader = spark.readStream.format(fmt).options(**options)
     if fmt != "kafka":
         reader = reader.schema(TOPIC_SCHEMA)
+        if path is not None:
+            path = stream_path(spark, path)
     return reader.load(path) if path is not None else reader.load()
