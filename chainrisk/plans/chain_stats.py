@@ -226,11 +226,147 @@ def cross_chain_active_wallets(spark: SparkSession, tables: str, since: int = SI
 def wallet_token_holdings(spark: SparkSession, tables: str) -> DataFrame:
     """Per in-scope chain and token: documents listing it, holders and total balance."""
     holdings = on_chains(read_table(spark, tables, "wallets")).select(
-        "chainId", "address", F.explode("tokens").alias("token", "balance")
+        "_id", "chainId", "address", F.explode("tokens").alias("token", "balance")
     )
     holder = F.when(F.col("balance") > 0, F.lower("address"))
+    # A document may list a token twice; it still counts once in ``documents``.
     return holdings.groupBy("chainId", "token").agg(
-        F.count(F.lit(1)).alias("documents"),
+        F.countDistinct("_id").alias("documents"),
         F.countDistinct(holder).alias("holders"),
         F.sum("balance").alias("total_balance"),
     )
+
+
+# -- DuckDB statements stating the exact results above (used by the tests) ------------------
+
+_DAY = "DATE '1970-01-01' + CAST(floor({c} / 86400) AS INTEGER)"
+IN_SCOPE_SQL = "('0x1', '0x38', '0x89')"
+ACTIVE_WALLET_ROWS_SQL = f"""
+SELECT * FROM wallets
+WHERE dailyAllTransactions IS NOT NULL AND balanceChangeLogs IS NOT NULL
+  AND chainId IN {IN_SCOPE_SQL}
+  AND list_max(list_transform(
+        list_filter(map_keys(dailyAllTransactions), lambda k: regexp_full_match(k, '[0-9]+')),
+        lambda k: CAST(k AS HUGEINT))) >= 1696896000
+"""
+ACTIVE_WALLET_TRANSACTIONS_SQL = f"""
+SELECT DISTINCT * FROM chain_transactions
+WHERE chain_id IN {IN_SCOPE_SQL} AND receipt_status = 1 AND block_timestamp >= 1696896000
+  AND from_address IN (SELECT address FROM ({ACTIVE_WALLET_ROWS_SQL}))
+"""
+
+CHAIN_DAILY_TRANSACTION_STATS_SQL = f"""
+SELECT chain_id, {_DAY.format(c='block_timestamp')} AS day, count(*) AS transactions,
+       count(*) FILTER (WHERE receipt_status = 1) AS succeeded,
+       count(*) FILTER (WHERE receipt_status = 0) AS failed,
+       count(*) FILTER (WHERE receipt_status IS NULL) AS unknown,
+       count(DISTINCT from_address) AS senders,
+       CAST(sum(CAST(receipt_gas_used AS HUGEINT)) AS DECIMAL(38,0)) AS gas_used,
+       avg(gas_price) AS avg_gas_price
+FROM (SELECT DISTINCT * FROM chain_transactions) GROUP BY 1, 2
+"""
+
+TOP_SENDERS_PER_CHAIN_SQL = """
+WITH t AS (SELECT DISTINCT * FROM chain_transactions),
+s AS (SELECT chain_id, from_address, count(*) AS transactions FROM t GROUP BY 1, 2),
+tot AS (SELECT chain_id, count(*) AS n FROM t GROUP BY 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY chain_id ORDER BY transactions DESC, from_address) AS rank
+      FROM s)
+SELECT r.chain_id, CAST(rank AS INTEGER) AS rank, from_address, transactions, transactions / n AS share
+FROM r JOIN tot USING (chain_id) WHERE rank <= 10
+"""
+
+WALLET_FEE_SPEND_SQL = f"""
+SELECT from_address, chain_id, count(*) AS transactions,
+       CAST(sum(CAST(receipt_gas_used AS HUGEINT) * gas_price) AS DECIMAL(38,0)) AS fee,
+       max(block_timestamp) AS last_block_timestamp
+FROM ({ACTIVE_WALLET_TRANSACTIONS_SQL}) GROUP BY 1, 2
+"""
+
+ACTIVE_WALLET_DAILY_TRANSACTIONS_SQL = f"""
+SELECT chain_id, {_DAY.format(c='block_timestamp')} AS day, count(*) AS transactions,
+       count(DISTINCT from_address) AS senders, count(*) FILTER (WHERE length(input) > 2) AS contract_calls
+FROM ({ACTIVE_WALLET_TRANSACTIONS_SQL}) GROUP BY 1, 2
+"""
+
+LENDING_VOLUME_BY_RESERVE_SQL = """
+SELECT chain_id, reserve, event_type, count(*) AS events, count(DISTINCT "user") AS users,
+       sum(amount) AS amount, max(amount) AS max_amount
+FROM (SELECT DISTINCT chain_id, type, event_type, amount, block_timestamp, transaction_hash,
+             contract_address, on_behalf_of, "user", wallet, reserve
+      FROM lending_events WHERE block_timestamp >= 1696896000)
+GROUP BY 1, 2, 3
+"""
+
+LIQUIDATED_WALLETS_SQL = f"""
+SELECT chainId, count(*) AS documents, count(DISTINCT lower(address)) AS wallets,
+       sum(numberOfLiquidation) AS liquidations, sum(totalValueOfLiquidation) AS liquidated_usd
+FROM wallets WHERE chainId IN {IN_SCOPE_SQL} AND numberOfLiquidation > 0 GROUP BY 1
+"""
+
+TOKEN_TRANSFER_DAILY_COUNTS_SQL = f"""
+SELECT chain_id, contract_address, {_DAY.format(c='block_timestamp')} AS day, count(*) AS transfers,
+       count(DISTINCT from_address) AS senders, count(DISTINCT to_address) AS receivers,
+       count(*) FILTER (WHERE value = '0') AS zero_value
+FROM token_transfers GROUP BY 1, 2, 3
+"""
+
+CONTRACT_TRANSFER_SUMMARY_SQL = f"""
+WITH t AS (SELECT * FROM token_transfers WHERE contract_address IN
+             (SELECT address FROM smart_contracts WHERE chainId IN {IN_SCOPE_SQL})),
+a AS (SELECT contract_address, chain_id, from_address AS x FROM t
+      UNION ALL SELECT contract_address, chain_id, to_address FROM t),
+c AS (SELECT contract_address, chain_id, count(DISTINCT x) AS addresses_touched FROM a GROUP BY 1, 2),
+b AS (SELECT contract_address, chain_id, count(*) AS transfers, min(block_timestamp) AS first_block_timestamp,
+             max(block_timestamp) AS last_block_timestamp FROM t GROUP BY 1, 2)
+SELECT b.contract_address, b.chain_id, transfers, addresses_touched, first_block_timestamp,
+       last_block_timestamp
+FROM b JOIN c USING (contract_address, chain_id)
+"""
+
+WALLET_DAILY_ACTIVITY_TOTALS_SQL = f"""
+WITH e AS (SELECT _id, chainId, unnest(map_keys(dailyAllTransactions)) AS k,
+                  unnest(map_values(dailyAllTransactions)) AS v
+           FROM wallets WHERE chainId IN {IN_SCOPE_SQL})
+SELECT chainId, {_DAY.format(c='TRY_CAST(k AS BIGINT)')} AS day, count(DISTINCT _id) AS wallets,
+       sum(v) AS transactions
+FROM e WHERE regexp_full_match(k, '[0-9]+') AND TRY_CAST(k AS BIGINT) % 86400 = 0 AND v IS NOT NULL
+GROUP BY 1, 2
+"""
+
+MULTICHAIN_CHAIN_COVERAGE_SQL = """
+WITH e AS (SELECT address, unnest(map_keys(f)) AS chain, unnest(map_values(f)) AS dapps
+           FROM (SELECT address, frequencyOfDappTransactionsInEachChain AS f FROM multichain_wallets))
+SELECT chain, count(*) AS documents, count(DISTINCT address) AS wallets,
+       CAST(coalesce(sum(coalesce(list_sum(map_values(dapps)), 0)), 0) AS BIGINT) AS dapp_interactions
+FROM e GROUP BY 1
+"""
+
+MULTICHAIN_DAILY_ACTIVITY_BY_CHAIN_SQL = f"""
+WITH o AS (SELECT _id, address, unnest(map_keys(m)) AS chain, unnest(map_values(m)) AS days
+           FROM (SELECT _id, address, dailyNumberOfTransactionsInEachChain AS m FROM multichain_wallets)),
+i AS (SELECT _id, address, chain, unnest(map_keys(days)) AS k, unnest(map_values(days)) AS v FROM o)
+SELECT chain, {_DAY.format(c='TRY_CAST(k AS BIGINT)')} AS day, count(DISTINCT _id) AS documents,
+       count(DISTINCT address) AS wallets, sum(v) AS transactions
+FROM i WHERE regexp_full_match(k, '[0-9]+') AND TRY_CAST(k AS BIGINT) % 86400 = 0 AND v IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CROSS_CHAIN_ACTIVE_WALLETS_SQL = f"""
+WITH s AS (SELECT lower(address) AS address, chainId,
+                  list_max(list_transform(list_filter(map_keys(dailyAllTransactions),
+                           lambda k: regexp_full_match(k, '[0-9]+')), lambda k: CAST(k AS HUGEINT))) AS last
+           FROM ({ACTIVE_WALLET_ROWS_SQL}))
+SELECT address, list_sort(list_distinct(list(chainId))) AS chains, CAST(max(last) AS BIGINT) AS last_active
+FROM s GROUP BY 1 HAVING count(DISTINCT chainId) >= 2
+"""
+
+WALLET_TOKEN_HOLDINGS_SQL = f"""
+WITH e AS (SELECT _id, chainId, address, unnest(map_keys(tokens)) AS token,
+                  unnest(map_values(tokens)) AS balance
+           FROM wallets WHERE chainId IN {IN_SCOPE_SQL})
+SELECT chainId, token, count(DISTINCT _id) AS documents,
+       count(DISTINCT CASE WHEN balance > 0 THEN lower(address) END) AS holders,
+       sum(balance) AS total_balance
+FROM e GROUP BY 1, 2
+"""

@@ -131,3 +131,58 @@ def approx_contract_counterparties(spark: SparkSession, tables: str) -> DataFram
     return sides.groupBy("address").agg(
         F.approx_count_distinct("counterparty", APPROX_RSD).alias("approx_counterparties")
     )
+
+
+# -- DuckDB statements stating the exact results above (used by the tests) ------------------
+
+_DAY_SQL = "DATE '1970-01-01' + CAST(floor(block_timestamp / 86400) AS INTEGER)"
+CREATIONS_SQL = "SELECT DISTINCT * FROM chain_transactions WHERE to_address IS NULL AND input <> '0x'"
+
+CONTRACT_CREATIONS_SQL = f"""
+SELECT chain_id, hash, block_number, transaction_index, block_timestamp, from_address AS deployer,
+       receipt_contract_address AS contract, CAST(length(input) AS INTEGER) AS input_length
+FROM ({CREATIONS_SQL})
+"""
+
+NEWEST_CREATIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY block_number DESC, transaction_index, hash) AS INTEGER) AS rank,
+       block_number, transaction_index, hash, lower(receipt_contract_address) AS contract
+FROM ({CREATIONS_SQL}) WHERE chain_id = '0x38'
+ORDER BY rank LIMIT 100
+"""
+
+DAILY_CONTRACT_CREATIONS_SQL = f"""
+SELECT chain_id, {_DAY_SQL} AS day, count(*) AS creations,
+       count(*) FILTER (WHERE receipt_status = 1) AS successful,
+       count(DISTINCT from_address) AS distinct_deployers
+FROM ({CREATIONS_SQL}) GROUP BY 1, 2
+"""
+
+DEPLOYER_CONTRACT_COUNTS_SQL = f"""
+SELECT chain_id, from_address AS deployer, count(*) AS contracts, count(DISTINCT input) AS distinct_code,
+       min(block_number) AS first_block, max(block_number) AS last_block,
+       count(*) FILTER (WHERE receipt_status = 0) AS failed
+FROM ({CREATIONS_SQL}) GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+EARLIEST_HISTORY_SQL = """
+WITH h AS (SELECT DISTINCT address, kind, blockNumber, timeStamp, hash, "from", "to", value, input
+           FROM explorer_history WHERE TRY_CAST(blockNumber AS BIGINT) BETWEEN 0 AND 99999999),
+r AS (SELECT *, row_number() OVER (PARTITION BY address, kind ORDER BY TRY_CAST(blockNumber AS BIGINT),
+             TRY_CAST(timeStamp AS BIGINT), hash, "from", "to", value, input) AS seq FROM h)
+SELECT address, kind, CAST(seq AS INTEGER) AS seq, blockNumber, timeStamp, hash, "from", "to", value, input
+FROM r WHERE seq <= 10000
+"""
+
+CONTRACT_HISTORY_SPANS_SQL = """
+WITH h AS (SELECT DISTINCT * FROM explorer_history),
+p AS (SELECT address, lower("from") AS x FROM h UNION ALL SELECT address, lower("to") FROM h),
+c AS (SELECT address, count(DISTINCT x) FILTER (WHERE x <> '' AND x <> lower(address)) AS counterparties
+      FROM p GROUP BY 1),
+b AS (SELECT address, min(TRY_CAST(timeStamp AS BIGINT)) AS first_seen,
+             max(TRY_CAST(timeStamp AS BIGINT)) AS last_seen,
+             count(*) FILTER (WHERE kind = 'tx') AS tx_rows, count(*) FILTER (WHERE kind = 'itx') AS itx_rows,
+             count(DISTINCT hash) AS distinct_hashes FROM h GROUP BY 1)
+SELECT b.address, first_seen, last_seen, tx_rows, itx_rows, distinct_hashes, counterparties
+FROM b JOIN c USING (address)
+"""

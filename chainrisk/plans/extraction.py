@@ -190,3 +190,59 @@ def run_extract_contract_transfers(spark: SparkSession, tables: str, contract_se
     path = f"{out}/token_transfers"
     write_csv(contract_transfers(read_table(spark, tables, "token_transfers"), keys), path, "chain_id")
     return path
+
+
+# -- DuckDB statements stating the exact results above (used by the tests) ------------------
+
+_IN_SCOPE_SQL = "('0x1', '0x38', '0x89')"
+_ACTIVE_WALLETS_WHERE_SQL = f"""
+dailyAllTransactions IS NOT NULL AND balanceChangeLogs IS NOT NULL AND chainId IN {_IN_SCOPE_SQL}
+AND list_max(list_transform(
+      list_filter(map_keys(dailyAllTransactions), lambda k: regexp_full_match(k, '[0-9]+')),
+      lambda k: CAST(k AS HUGEINT))) >= 1696896000
+"""
+
+EXTRACT_ACTIVE_WALLETS_SQL = f"""
+SELECT _id, address, chainId, balanceInUSD, borrowInUSD, depositInUSD, numberOfLiquidation,
+       totalValueOfLiquidation, dailyAllTransactions, dailyNumberOfTransactions, dailyTransactionAmounts,
+       balanceChangeLogs, tokens, depositTokens, borrow_tokens, frequencyOfDappTransactions
+FROM wallets WHERE {_ACTIVE_WALLETS_WHERE_SQL}
+"""
+
+EXTRACT_MULTICHAIN_WALLETS_SQL = f"""
+SELECT _id, address, balanceInUSD, depositInUSD, borrowInUSD, numberOfLiquidation, totalValueOfLiquidation,
+       dailyNumberOfTransactions, dailyNumberOfTransactionsInEachChain, dailyTransactionAmountsInEachChain,
+       frequencyOfDappTransactionsInEachChain, balanceChangeLogs, borrowTokens
+FROM multichain_wallets
+WHERE balanceChangeLogs IS NOT NULL AND dailyNumberOfTransactions IS NOT NULL
+  AND frequencyOfDappTransactionsInEachChain IS NOT NULL
+  AND coalesce(list_sum(list_transform(map_values(dailyNumberOfTransactions), lambda v: coalesce(v, 0))), 0) <> 0
+  AND len(list_filter(map_keys(frequencyOfDappTransactionsInEachChain),
+                      lambda k: k IN {_IN_SCOPE_SQL})) > 0
+"""
+
+EXTRACT_CHAIN_CONTRACTS_SQL = f"SELECT * FROM smart_contracts WHERE chainId IN {_IN_SCOPE_SQL}"
+
+EXTRACT_CONTRACT_TRANSFERS_SQL = f"""
+SELECT transfer_id, chain_id, contract_address, from_address, to_address, value, transaction_hash, log_index,
+       block_number, block_timestamp
+FROM token_transfers
+WHERE chain_id IN {_IN_SCOPE_SQL}
+  AND contract_address IN (SELECT address FROM smart_contracts WHERE chainId IN {_IN_SCOPE_SQL})
+"""
+
+EXTRACT_WALLET_TRANSACTIONS_SQL = f"""
+SELECT chain_id, hash, block_number, block_timestamp, from_address, to_address, value, gas, gas_price,
+       receipt_gas_used
+FROM chain_transactions
+WHERE chain_id IN {_IN_SCOPE_SQL} AND receipt_status = 1 AND block_timestamp >= 1696896000
+  AND from_address IN (SELECT address FROM wallets WHERE {_ACTIVE_WALLETS_WHERE_SQL})
+"""
+
+EXTRACT_LENDING_EVENTS_SQL = f"""
+SELECT _id, chain_id, type, amount, block_timestamp, transaction_hash, contract_address, event_type,
+       on_behalf_of, "user", wallet, reserve
+FROM lending_events WHERE chain_id IN {_IN_SCOPE_SQL} AND block_timestamp >= 1696896000
+"""
+
+EXPORT_CHAIN_TOKENS_SQL = f"SELECT * FROM tokens WHERE chain_id IN {_IN_SCOPE_SQL}"

@@ -284,3 +284,117 @@ def run_upsert_prediction_index(spark: SparkSession, index_root: str, batch: Dat
     merged.write.parquet(path)
     mark_complete(spark, path)
     return path
+
+
+# -- DuckDB statements stating the exact results above (used by the tests) ------------------
+
+_CANON = "CASE WHEN regexp_full_match({c}, '0[xX][0-9a-fA-F]{{40}}') THEN lower({c}) END"
+_TS = "try_strptime(timestamp, '%Y-%m-%d %H:%M:%S.%f')"
+_NEWEST_ORDER_SQL = f"""{_TS} DESC NULLS LAST, prediction ASC NULLS LAST, num_transactions DESC NULLS LAST,
+  num_internal_transactions DESC NULLS LAST, supply ASC NULLS LAST,
+  array_to_string(TxList, ',') ASC NULLS LAST"""
+_RANKED_PREDICTIONS_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY address ORDER BY {_NEWEST_ORDER_SQL}) AS pick,
+         count(*) OVER (PARTITION BY address) AS scored
+  FROM (SELECT * REPLACE ({_CANON.format(c='address')} AS address) FROM prediction_log)
+  WHERE address IS NOT NULL)
+"""
+_STATUS_SQL = f"""
+WITH p AS (SELECT DISTINCT {_CANON.format(c='address')} AS a FROM prediction_log),
+r AS (SELECT *, {_CANON.format(c='address')} AS a FROM api_requests)
+SELECT r.*, CASE WHEN r.a IS NULL THEN 'rejected'
+                 WHEN r.a IN (SELECT a FROM p WHERE a IS NOT NULL) THEN 'already_scored'
+                 ELSE 'submitted' END AS status
+FROM r
+"""
+
+NORMALIZE_REQUEST_ADDRESSES_SQL = f"""
+SELECT request_id, address AS raw, {_CANON.format(c='address')} AS address FROM api_requests
+"""
+
+VALIDATE_REQUESTS_SQL = "SELECT request_id, address, coalesce(address, '') <> '' AS valid FROM api_requests"
+
+UNSCORED_REQUESTS_SQL = f"SELECT request_id, a AS address FROM ({_STATUS_SQL}) WHERE status = 'submitted'"
+
+SUBMIT_SCORE_REQUESTS_SQL = f"SELECT request_id, address, status FROM ({_STATUS_SQL})"
+
+REQUEST_DAILY_FUNNEL_SQL = f"""
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS requests,
+       count(*) FILTER (WHERE status = 'rejected') AS rejected,
+       count(*) FILTER (WHERE status = 'already_scored') AS already_scored,
+       count(*) FILTER (WHERE status = 'submitted') AS submitted,
+       count(DISTINCT a) AS distinct_addresses
+FROM ({_STATUS_SQL}) GROUP BY 1
+"""
+
+RESOLVE_REQUEST_RESULTS_SQL = f"""
+WITH n AS (SELECT address, prediction FROM ({_RANKED_PREDICTIONS_SQL}) WHERE pick = 1)
+SELECT request_id,
+       CASE WHEN n.address IS NULL THEN 'Not Found' WHEN n.prediction IN ('0', '1') THEN 'Completed'
+            ELSE 'Error' END AS status,
+       CASE n.prediction WHEN '0' THEN 'RISKY' WHEN '1' THEN 'SAFE' END AS verdict
+FROM api_requests r LEFT JOIN n ON n.address = {_CANON.format(c='r.address')}
+"""
+
+PREDICTION_COUNTS_PER_ADDRESS_SQL = f"""
+SELECT a AS address, count(*) AS predictions, count(*) FILTER (WHERE prediction = '0') AS risky,
+       count(*) FILTER (WHERE prediction = '1') AS safe,
+       count(*) FILTER (WHERE prediction IS NULL OR prediction NOT IN ('0', '1')) AS other
+FROM (SELECT *, {_CANON.format(c='address')} AS a FROM prediction_log) WHERE a IS NOT NULL GROUP BY 1
+"""
+
+DAILY_PREDICTION_SUMMARY_SQL = f"""
+SELECT CAST({_TS} AS DATE) AS day,
+       CASE prediction WHEN '0' THEN 'RISKY' WHEN '1' THEN 'SAFE' ELSE 'OTHER' END AS verdict,
+       count(*) AS predictions, count(DISTINCT {_CANON.format(c='address')}) AS contracts
+FROM prediction_log WHERE {_TS} IS NOT NULL GROUP BY 1, 2
+"""
+
+VERDICT_ACTIVITY_PROFILE_SQL = """
+SELECT CASE prediction WHEN '0' THEN 'RISKY' WHEN '1' THEN 'SAFE' ELSE 'OTHER' END AS verdict,
+       count(*) AS predictions, avg(num_transactions) AS avg_transactions,
+       avg(num_internal_transactions) AS avg_internal, max(num_transactions) AS max_transactions,
+       count(*) FILTER (WHERE regexp_full_match(supply, '[0-9]+') AND NOT regexp_full_match(supply, '0+'))
+         AS with_supply
+FROM prediction_log GROUP BY 1
+"""
+
+LATEST_PREDICTION_PER_ADDRESS_SQL = f"""
+SELECT address, scored, timestamp, prediction,
+       CASE prediction WHEN '0' THEN 'RISKY' WHEN '1' THEN 'SAFE' END AS verdict
+FROM ({_RANKED_PREDICTIONS_SQL}) WHERE pick = 1
+"""
+
+VERDICT_FLIPS_SQL = f"""
+WITH c AS (SELECT * REPLACE ({_CANON.format(c='address')} AS address) FROM prediction_log),
+k AS (SELECT * FROM c WHERE address IS NOT NULL),
+l AS (SELECT address, prediction,
+             lag(prediction) OVER w AS previous, row_number() OVER w AS n
+      FROM k WHERE prediction IN ('0', '1')
+      WINDOW w AS (PARTITION BY address ORDER BY {_TS} ASC NULLS FIRST, prediction ASC NULLS LAST,
+                   num_transactions DESC NULLS LAST, num_internal_transactions DESC NULLS LAST,
+                   supply ASC NULLS LAST, array_to_string(TxList, ',') ASC NULLS LAST)),
+f AS (SELECT address, count(*) FILTER (WHERE previous IS NOT NULL AND previous <> prediction) AS flips,
+             arg_max(prediction, n) AS last_prediction FROM l GROUP BY 1),
+t AS (SELECT address, count(*) AS scorings FROM k GROUP BY 1)
+SELECT f.address, scorings, flips, last_prediction FROM f JOIN t USING (address) WHERE flips > 0
+"""
+
+RISKY_CONTRACT_WATCHLIST_SQL = f"""
+WITH n AS (SELECT address, CAST(num_transactions + num_internal_transactions AS BIGINT) AS activity, supply
+           FROM ({_RANKED_PREDICTIONS_SQL}) WHERE pick = 1 AND prediction = '0'),
+top AS (SELECT * FROM n ORDER BY activity DESC, address LIMIT 20),
+code AS (SELECT lower(address) AS address,
+                CAST(ceil(length(CASE WHEN starts_with(bytecode, '0x') THEN substr(bytecode, 3)
+                                      ELSE bytecode END) / 2.0) AS BIGINT) AS code_bytes
+         FROM contract_lookups)
+SELECT CAST(row_number() OVER (ORDER BY activity DESC, top.address) AS INTEGER) AS rank, top.address,
+       activity, supply, code_bytes
+FROM top LEFT JOIN code USING (address)
+"""
+
+UPSERT_PREDICTION_INDEX_SQL = f"""
+SELECT address, supply, TxList, prediction, num_transactions, num_internal_transactions, timestamp
+FROM ({_RANKED_PREDICTIONS_SQL}) WHERE pick = 1
+"""
