@@ -67,8 +67,13 @@ def feature_counts(latin1: Column) -> list[Column]:
 
 
 def code_bytes_exploded(latin1: Column) -> Column:
-    """One element per byte value of the code (empty code gives no element)."""
-    return F.transform(F.split(latin1, ""), lambda ch: F.ascii(ch))
+    """One element per byte value of the code (empty code gives no element).
+
+    Splitting empty text yields one empty element, so empty code is mapped to
+    an empty array first.
+    """
+    chars = F.when(F.length(latin1) > 0, F.split(latin1, "")).otherwise(F.array().cast("array<string>"))
+    return F.transform(chars, lambda ch: F.ascii(ch))
 
 
 def opcode_name(byte_value: Column | str) -> Column:
