@@ -14,9 +14,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows once."""
-    return df.distinct()
+def distinct_rows(df: DataFrame, keep: Sequence[str | Column] | None = None) -> DataFrame:
+    """Exact repeated rows once, optionally keeping only the ``keep`` columns.
+
+    With ``keep``, rows are told apart by the kept columns plus a 96-bit
+    fingerprint of the whole row (two independent hashes over every column and
+    its NULL flag), so the shuffle carries only what the caller needs instead
+    of wide columns such as call data.  Distinct rows merge only if both
+    hashes collide while every kept column is equal.
+    """
+    if keep is None:
+        return df.distinct()
+    cols = [F.col(c) for c in df.columns]
+    flags = [c.isNull() for c in cols]
+    fingerprint = [F.xxhash64(*cols, *flags).alias("__fp64"), F.hash(*cols, *flags).alias("__fp32")]
+    kept = [F.col(k) if isinstance(k, str) else k for k in keep]
+    return df.select(*kept, *fingerprint).distinct().drop("__fp64", "__fp32")
 
 
 def ascending(c: Column, nulls_last: bool = True) -> list[Column]:

@@ -21,6 +21,7 @@ from chainrisk.operators.selection import (
     successful_since,
     transfers_of,
 )
+from chainrisk.operators.rows import distinct_rows
 from chainrisk.plans.extraction import active_wallet_addresses
 from chainrisk.sources.tables import read_table
 
@@ -31,13 +32,17 @@ APPROX_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
-def _distinct_transactions(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "chain_transactions").distinct()
+def _distinct_transactions(spark: SparkSession, tables: str, *keep: str) -> DataFrame:
+    """Transactions with exact repeated rows once, keeping only the ``keep`` columns."""
+    return distinct_rows(read_table(spark, tables, "chain_transactions"), keep)
 
 
 def chain_daily_transaction_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Per chain and UTC day: volume, outcomes, senders, gas used and mean gas price."""
-    txs = _distinct_transactions(spark, tables)
+    txs = _distinct_transactions(
+        spark, tables, "chain_id", "block_timestamp", "receipt_status", "from_address",
+        "receipt_gas_used", "gas_price",
+    )
     status = F.col("receipt_status")
     return txs.groupBy("chain_id", epoch_day("block_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -56,11 +61,12 @@ def top_senders_per_chain(spark: SparkSession, tables: str, k: int = TOP_SENDERS
     Spark keeps only the top ``k`` of each task's senders before the per-chain
     shuffle, so that shuffle is ``k`` rows per task and chain.
     """
-    txs = _distinct_transactions(spark, tables)
+    txs = _distinct_transactions(spark, tables, "chain_id", "from_address")
     per_sender = txs.groupBy("chain_id", "from_address").agg(F.count(F.lit(1)).alias("transactions"))
     w = Window.partitionBy("chain_id").orderBy(F.desc("transactions"), F.asc("from_address"))
     top = per_sender.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    totals = txs.groupBy("chain_id").agg(F.count(F.lit(1)).alias("chain_total"))
+    # Totals come from the per-sender counts, so the de-duplicating shuffle is reused.
+    totals = per_sender.groupBy("chain_id").agg(F.sum("transactions").alias("chain_total"))
     return top.join(totals, "chain_id").select(
         "chain_id",
         F.col("rank").cast("int"),
@@ -80,7 +86,7 @@ def approx_daily_active_senders(spark: SparkSession, tables: str) -> DataFrame:
 
 def gas_price_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median and 90th percentile of gas price per chain and UTC day."""
-    txs = _distinct_transactions(spark, tables)
+    txs = _distinct_transactions(spark, tables, "chain_id", "block_timestamp", "gas_price")
     q = F.percentile_approx("gas_price", [0.5, 0.9], QUANTILE_ACCURACY)
     agg = txs.groupBy("chain_id", epoch_day("block_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"), q.alias("q")
@@ -89,10 +95,18 @@ def gas_price_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _active_wallet_transactions(spark: SparkSession, tables: str, since: int = SINCE) -> DataFrame:
-    """Distinct in-scope successful recent transactions sent by an active wallet (all columns)."""
+    """Distinct in-scope successful recent transactions sent by an active wallet.
+
+    Keeps the columns the wallet dashboards use, with ``is_call`` for input
+    longer than ``0x``.
+    """
     txs = on_chains(read_table(spark, tables, "chain_transactions"), IN_SCOPE_CHAINS, "chain_id")
-    recent = successful_since(txs, since)
-    return sent_by(recent, active_wallet_addresses(spark, tables, since=since)).distinct()
+    recent = sent_by(successful_since(txs, since), active_wallet_addresses(spark, tables, since=since))
+    return distinct_rows(
+        recent,
+        ["chain_id", "from_address", "block_timestamp", "gas_price", "receipt_gas_used",
+         (F.length("input") > 2).alias("is_call")],
+    )
 
 
 def wallet_fee_spend(spark: SparkSession, tables: str) -> DataFrame:
@@ -112,7 +126,7 @@ def active_wallet_daily_transactions(spark: SparkSession, tables: str) -> DataFr
     return txs.groupBy("chain_id", epoch_day("block_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.countDistinct("from_address").alias("senders"),
-        F.count_if(F.length("input") > 2).alias("contract_calls"),
+        F.count_if("is_call").alias("contract_calls"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chainrisk.functions.times import epoch_day
 from chainrisk.operators.history import PAGE_SIZE, earliest_history as page_of
 from chainrisk.operators.history import nest_history as nested
+from chainrisk.operators.rows import distinct_rows
 from chainrisk.operators.selection import contract_creations as creations_of
 from chainrisk.sources.tables import read_table
 
@@ -111,7 +112,10 @@ def _counterparty_sides(history: DataFrame) -> DataFrame:
 
 def contract_history_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Per contract: first and last time, normal and internal rows, hashes and counterparties."""
-    history = read_table(spark, tables, "explorer_history").distinct()
+    history = distinct_rows(
+        read_table(spark, tables, "explorer_history"),
+        ["address", "kind", "timeStamp", "hash", "from", "to"],
+    )
     sides = _counterparty_sides(history)
     first = F.col("side") == 0
     ts = F.col("timeStamp").try_cast("bigint")

@@ -107,3 +107,13 @@ def test_creation_rule(spark):
 def test_verdict(spark):
     df = spark.createDataFrame([("0",), ("1",), ("2",), (None,)], "p string")
     assert [r[0] for r in df.select(verdict("p")).collect()] == ["RISKY", "SAFE", None, None]
+
+
+def test_distinct_rows_fingerprint_keeps_null_placement(spark):
+    from chainrisk.operators.rows import distinct_rows
+
+    # (NULL, "x") and ("x", NULL) differ only in where the NULL sits.
+    rows = [("k", None, "x"), ("k", "x", None), ("k", None, "x"), ("k", "y", "z")]
+    df = spark.createDataFrame(rows, "k string, a string, b string")
+    assert distinct_rows(df, ["k"]).count() == 3
+    assert distinct_rows(df).count() == 3
