@@ -51,4 +51,5 @@ QUERIES: dict[str, str] = {
     "fit_feature_scaler": risk.FIT_FEATURE_SCALER_SQL,
     "scale_features": risk.SCALE_FEATURES_SQL,
     "assign_nearest_centre": risk.ASSIGN_NEAREST_CENTRE_SQL,
+    "contract_code_clones": risk.CONTRACT_CODE_CLONES_SQL,
 }
