@@ -194,36 +194,75 @@ def latest_prediction_per_address(spark: SparkSession, tables: str) -> DataFrame
     return newest.select("address", "scored", "timestamp", "prediction", verdict("prediction").alias("verdict"))
 
 
+SEGMENT_SCHEMA = "address string, part int, first_pred string, last_pred string, flips long"
+
+
+def _segment_flips(batches):
+    """Within one sorted partition: per address, first and last prediction and inner flips."""
+    import pandas as pd
+    from pyspark import TaskContext
+
+    part = TaskContext.get().partitionId()
+    out: list[tuple] = []
+    current = None  # [address, first, last, flips]
+    for pdf in batches:
+        for address, prediction in zip(pdf["address"], pdf["prediction"]):
+            if current is None or current[0] != address:
+                if current is not None:
+                    out.append((current[0], part, current[1], current[2], current[3]))
+                current = [address, prediction, prediction, 0]
+            else:
+                if prediction != current[2]:
+                    current[3] += 1
+                current[2] = prediction
+    if current is not None:
+        out.append((current[0], part, current[1], current[2], current[3]))
+    yield pd.DataFrame(out, columns=["address", "part", "first_pred", "last_pred", "flips"])
+
+
 def verdict_flips(spark: SparkSession, tables: str) -> DataFrame:
     """Contracts whose verdict changed between consecutive scorings.
 
     Records with a prediction other than '0' or '1' are set aside before
-    pairing; the count of all scorings still includes them.
+    pairing; the count of all scorings still includes them.  The labelled
+    records are range-partitioned by address and scoring order, so an address
+    scored very often spans several tasks; each sorted partition reports, per
+    address, its first and last prediction and the flips inside it, and a
+    per-address window over those few segments adds the flips at partition
+    boundaries.
     """
     predictions = canonical_predictions(read_table(spark, tables, "prediction_log"))
+    totals = predictions.groupBy("address").agg(F.count(F.lit(1)).alias("scorings"))
     order = [
-        F.unix_micros(parse_wall_clock("timestamp")).asc_nulls_first(),
+        F.col("address").asc(),
+        F.col("_ts").asc_nulls_first(),
         F.col("prediction").asc_nulls_last(),
         F.col("num_transactions").desc_nulls_last(),
         F.col("num_internal_transactions").desc_nulls_last(),
         F.col("supply").asc_nulls_last(),
-        F.array_join("TxList", ",").asc_nulls_last(),
+        F.col("_txlist").asc_nulls_last(),
     ]
-    totals = predictions.groupBy("address").agg(F.count(F.lit(1)).alias("scorings"))
-    labelled = predictions.where(F.col("prediction").isin("0", "1"))
-    w = Window.partitionBy("address").orderBy(*order)
-    paired = labelled.select(
-        "address", "prediction", F.lag("prediction").over(w).alias("previous"),
-        F.row_number().over(w).alias("n"),
+    labelled = predictions.where(F.col("prediction").isin("0", "1")).select(
+        "address", "prediction", "num_transactions", "num_internal_transactions", "supply",
+        F.unix_micros(parse_wall_clock("timestamp")).alias("_ts"),
+        F.array_join("TxList", ",").alias("_txlist"),
+    )
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = labelled.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    segments = ranged.select("address", "prediction").mapInPandas(_segment_flips, SEGMENT_SCHEMA)
+    w = Window.partitionBy("address").orderBy("part")
+    stitched = segments.select(
+        "address", "part", "last_pred", "flips",
+        F.coalesce(F.lag("last_pred").over(w) != F.col("first_pred"), F.lit(False)).cast("long").alias("edge"),
     )
-    per_address = paired.groupBy("address").agg(
-        F.count_if(F.col("previous").isNotNull() & (F.col("previous") != F.col("prediction"))).alias("flips"),
-        F.max_by("prediction", "n").alias("last_prediction"),
+    per_address = stitched.groupBy("address").agg(
+        F.sum(F.col("flips") + F.col("edge")).alias("flips"),
+        F.max_by("last_pred", "part").alias("last_prediction"),
     )
     return (
         per_address.where(F.col("flips") > 0)
         .join(totals, "address")
-        .select("address", "scorings", "flips", "last_prediction")
+        .select("address", "scorings", F.col("flips").cast("long"), "last_prediction")
     )
 
 

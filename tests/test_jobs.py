@@ -62,3 +62,23 @@ def test_published_messages_decode(spark, sf001, scratch):
     decoded = values.select(decode_value(F.col("value").cast("binary")).alias("m")).select("m.*")
     assert same(decoded.select("address", "bytecode", "supply"),
                 discovery.discover_new_contracts(spark, sf001).select("address", "bytecode", "supply"))
+
+
+def test_verdict_flips_hot_address_spans_partitions(spark, scratch):
+    import random
+
+    rng = random.Random(3)
+    hot = "0x" + "ab" * 20
+    rows = []
+    for i in range(400):
+        ts = f"2023-11-{1 + i // 24:02d} {i % 24:02d}:00:00.000000"
+        rows.append((str(i), hot.upper() if i % 5 == 0 else hot, [], rng.choice(["0", "1", "1", "2", None]), i % 3, 0, ts))
+    cold = "0x" + "cd" * 20
+    rows += [("0", cold, [], "0", 1, 0, "2023-11-01 00:00:00.000000"), ("0", cold, [], "1", 1, 0, "2023-11-02 00:00:00.000000")]
+    schema = ("supply string, address string, TxList array<string>, prediction string, num_transactions int, "
+              "num_internal_transactions int, timestamp string")
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/prediction_log.parquet")
+    labelled = [r[3] for r in rows[:400] if r[3] in ("0", "1")]
+    want_flips = sum(1 for a, b in zip(labelled, labelled[1:]) if a != b)
+    got = {r.address: (r.scorings, r.flips, r.last_prediction) for r in results.verdict_flips(spark, scratch).collect()}
+    assert got == {hot: (400, want_flips, labelled[-1]), cold: (2, 1, "1")}
