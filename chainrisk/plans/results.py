@@ -197,29 +197,6 @@ def latest_prediction_per_address(spark: SparkSession, tables: str) -> DataFrame
 SEGMENT_SCHEMA = "address string, part int, first_pred string, last_pred string, flips long"
 
 
-def _segment_flips(batches):
-    """Within one sorted partition: per address, first and last prediction and inner flips."""
-    import pandas as pd
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId()
-    out: list[tuple] = []
-    current = None  # [address, first, last, flips]
-    for pdf in batches:
-        for address, prediction in zip(pdf["address"], pdf["prediction"]):
-            if current is None or current[0] != address:
-                if current is not None:
-                    out.append((current[0], part, current[1], current[2], current[3]))
-                current = [address, prediction, prediction, 0]
-            else:
-                if prediction != current[2]:
-                    current[3] += 1
-                current[2] = prediction
-    if current is not None:
-        out.append((current[0], part, current[1], current[2], current[3]))
-    yield pd.DataFrame(out, columns=["address", "part", "first_pred", "last_pred", "flips"])
-
-
 def verdict_flips(spark: SparkSession, tables: str) -> DataFrame:
     """Contracts whose verdict changed between consecutive scorings.
 
@@ -231,6 +208,38 @@ def verdict_flips(spark: SparkSession, tables: str) -> DataFrame:
     per-address window over those few segments adds the flips at partition
     boundaries.
     """
+
+    # Defined here so that it is shipped to the Python workers by value.
+    def _segment_flips(batches):
+        """Within one sorted partition: per address, first and last prediction and inner flips."""
+        import pandas as pd
+        from pyspark import TaskContext
+
+        columns = ["address", "part", "first_pred", "last_pred", "flips"]
+        pieces = []
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            a, p = pdf["address"], pdf["prediction"]
+            changed = ((a == a.shift()) & (p != p.shift())).astype("int64")
+            g = pd.DataFrame({"address": a, "p": p, "c": changed}).groupby("address", sort=False)
+            pieces.append(
+                pd.DataFrame({"first_pred": g["p"].first(), "last_pred": g["p"].last(), "flips": g["c"].sum()})
+                .reset_index()
+            )
+        if not pieces:
+            yield pd.DataFrame({c: [] for c in columns})
+            return
+        seg = pd.concat(pieces, ignore_index=True)
+        same = seg["address"] == seg["address"].shift()
+        seg["flips"] = seg["flips"] + (same & (seg["first_pred"] != seg["last_pred"].shift())).astype("int64")
+        merged = seg.groupby((~same).cumsum(), sort=False).agg(
+            address=("address", "first"), first_pred=("first_pred", "first"),
+            last_pred=("last_pred", "last"), flips=("flips", "sum"),
+        )
+        merged["part"] = TaskContext.get().partitionId()
+        yield merged[columns]
+
     predictions = canonical_predictions(read_table(spark, tables, "prediction_log"))
     totals = predictions.groupBy("address").agg(F.count(F.lit(1)).alias("scorings"))
     order = [
