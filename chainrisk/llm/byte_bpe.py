@@ -20,11 +20,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from chainrisk.llm.chunk_tokenizer import by_bytes
 from chainrisk.sources.tables import read_table
 
-KEPT_WORDS = 500_000  # merged words held by a worker before it starts anew
+KEPT_WORDS = 300_000  # merged words held by a worker before it starts anew
 
 # Character classes. s, t, m, d, r, v, e and l are letters that can follow an
 # apostrophe in 's 't 'm 'd 're 've 'll.
@@ -193,26 +194,32 @@ def load_ranks(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *arrays])))
-
-
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     """Add ``tokens``: a struct of ``ids`` and ``ends``, the byte offset at which each token ends.
 
     A NULL or empty text has no tokens. An input column ``tokens`` is replaced;
     repeated rows are encoded alike. Strings of special tokens are ordinary text.
     """
+    docs = docs.drop("tokens")
 
-    @F.arrow_udf("struct<ids: array<int>, ends: array<int>>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_ranks(rank_file)
         for batch in batches:
-            ids = [x for group in by_bytes(batch.to_pylist(), 1 << 20) for x in bpe.encode(group)]
-            yield pa.StructArray.from_arrays([_lists(ids), _lists([bpe.token_ends(x) for x in ids])], ["ids", "ends"])
-
-    return docs.withColumn("tokens", encode("text"))
+            at = 0
+            # A batch has many more tokens than rows, so it is returned in parts.
+            for texts in by_bytes(batch.column("text").to_pylist(), 1 << 20):
+                ids = bpe.encode(texts)
+                offsets = pa.array(np.cumsum([0, *map(len, ids)], dtype=np.int32))
+                lists = [
+                    pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(values)))
+                    for values in (ids, [bpe.token_ends(x) for x in ids])
+                ]
+                tokens = pa.StructArray.from_arrays(lists, ["ids", "ends"])
+                yield batch.slice(at, len(texts)).append_column("tokens", tokens)
+                at += len(texts)
+
+    tokens_type = StructType().add("ids", ArrayType(IntegerType())).add("ends", ArrayType(IntegerType()))
+    return docs.mapInArrow(encode, StructType([*docs.schema.fields, StructField("tokens", tokens_type)]))
 
 
 def decoded_bytes(tokens: Column, rank_file: str) -> Column:

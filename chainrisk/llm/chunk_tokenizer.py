@@ -21,7 +21,7 @@ _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _CUT = re.compile(f"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
 
 SECTION_CHARS = 1 << 20  # longer texts are cut into sections
-KEPT_CHUNKS = 500_000  # encodings held by a worker before it starts anew
+KEPT_CHUNKS = 300_000  # encodings held by a worker before it starts anew
 
 
 class ChunkTokenizer:
