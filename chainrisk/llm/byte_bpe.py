@@ -207,7 +207,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
         for batch in batches:
             at = 0
             # A batch has many more tokens than rows, so it is returned in parts.
-            for texts in by_bytes(batch.column("text").to_pylist(), 1 << 20):
+            for texts in by_bytes(batch.column("text"), 1 << 20):
                 ids = bpe.encode(texts)
                 offsets = pa.array(np.cumsum([0, *map(len, ids)], dtype=np.int32))
                 lists = [

@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 # What the tokenizer's split pattern takes as white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -129,15 +130,16 @@ def load_tokenizer(path: str) -> ChunkTokenizer:
     return ChunkTokenizer(path)
 
 
-def by_bytes(texts: list[str | None], most: int = 4 << 20) -> Iterator[list[str]]:
+def by_bytes(texts: pa.Array, most: int = 4 << 20) -> Iterator[list[str]]:
     """Consecutive groups of about ``most`` characters; NULL becomes empty text."""
     group: list[str] = []
     size = 0
-    for text in texts:
-        group.append(text or "")
-        size += len(group[-1])
-        if size >= most:
-            yield group
-            group, size = [], 0
+    for at in range(0, len(texts), 100):
+        for text in texts.slice(at, 100).to_pylist():
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= most:
+                yield group
+                group, size = [], 0
     if group:
         yield group

@@ -10,7 +10,7 @@ updates the distances of many pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chainrisk.llm.chunk_tokenizer import by_bytes
 from chainrisk.llm.columns import document_columns
 from chainrisk.llm.components import connected_components
 from chainrisk.llm.stored import stored
@@ -33,10 +34,13 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
     if not words:
         return 0
     shingles = map(b" ".join, zip(*(words[i:] for i in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), np.uint64)
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    majority = 2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)
-    return int(np.packbits(majority, bitorder="little").view("<i8")[0])
+    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(42))
+    n, counts = 0, np.zeros(64, np.int64)
+    while len(part := np.fromiter(islice(hashes, 20_000), np.uint64)):
+        n += len(part)
+        bits = np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        counts += bits.sum(axis=0, dtype=np.int64)
+    return int(np.packbits(2 * counts > n, bitorder="little").view("<i8")[0])
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -44,7 +48,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(t or "", shingle_words) for t in texts.to_pylist()], pa.int64())
+        return pa.array([fingerprint(t, shingle_words) for part in by_bytes(texts) for t in part], pa.int64())
 
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), simhash("text").alias("fingerprint"))
 

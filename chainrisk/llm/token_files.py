@@ -67,7 +67,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         types = [pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
         for batch in batches:
             doc_ids = iter(batch.column("doc_id").to_pylist())
-            for group in by_bytes(batch.column("text").to_pylist()):
+            for group in by_bytes(batch.column("text")):
                 for ids in tokenizer.encode(group):
                     names.append(next(doc_ids))
                     lengths.append(len(ids) + 1)
