@@ -214,7 +214,8 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     # The texts are exchanged once and read by the three joins below, as all of them take the same columns.
     texts = owned.repartition("owner")
     first = firsts.select(F.col("first.owner").alias("owner"), F.col("first.tag").alias("first_tag"))
-    searched = texts.join(first, "owner").where("tag = first_tag").select("doc_id", "text", "owner", "tag")
+    # Written as a difference, the tags don't become a join key, which would exchange the texts again.
+    searched = texts.join(first, "owner").where("tag ^ first_tag = 0").select("doc_id", "text", "owner", "tag")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
