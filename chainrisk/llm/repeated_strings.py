@@ -125,8 +125,8 @@ class SuffixOrder:
         return equal
 
 
-def _first_owners(groups: np.ndarray, stretches: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every string of every stretch the smallest owner of an equal one; and each stretch's number of strings."""
+def _first_owners(groups: np.ndarray, stretches: list[bytes], owners: np.ndarray, length: int) -> np.ndarray:
+    """For every string of every stretch the smallest owner of an equal one."""
     sizes = np.array([len(s) for s in stretches])
     counts = sizes - length + 1
     data = np.frombuffer(b"".join(stretches), np.uint8)
@@ -146,7 +146,7 @@ def _first_owners(groups: np.ndarray, stretches: list[bytes], owners: np.ndarray
     least = np.minimum.reduceat(owners[which[strings]], classes)
     out = np.empty(len(which), np.int64)
     out[strings] = np.repeat(least, np.diff(classes, append=len(strings)))
-    return out, counts
+    return out
 
 
 def _compare(length: int):
@@ -155,12 +155,19 @@ def _compare(length: int):
     def spans(rows: dict[str, list]) -> pa.RecordBatch:
         stretches: dict[tuple[int, bytes], list[tuple[int, int, int]]] = {}
         for gram, stretch, members in zip(rows["gram"], rows["stretch"], rows["members"]):
-            stretches.setdefault((gram, stretch), []).extend((m["owner"], m["tag"], m["at"]) for m in members)
+            places = ((owner, place >> 32, place & 0xFFFFFFFF) for owner, place in zip(members[::2], members[1::2]))
+            stretches.setdefault((gram, stretch), []).extend(places)
         keys, members = list(stretches), list(stretches.values())
         groups = np.array([g for g, _ in keys], np.int64)
         owners = np.array([min(m)[0] for m in members])
-        first, counts = _first_owners(groups, [s for _, s in keys], owners, length)
-        ends = np.cumsum(counts)
+        counts = np.array([len(s) for _, s in keys]) - length + 1
+        ends, first = np.cumsum(counts), np.repeat(owners, counts)
+        # A gram with one stretch has equal strings only in the texts that share the stretch.
+        group = np.unique(groups, return_inverse=True)[1]
+        several = np.flatnonzero(np.bincount(group)[group] > 1)
+        if len(several):
+            found_first = _first_owners(groups[several], [keys[i][1] for i in several], owners[several], length)
+            first[np.repeat(np.isin(np.arange(len(keys)), several), counts)] = found_first
         found: list[tuple[int, int, int, int]] = []
         low, high = np.minimum.reduceat(first, ends - counts), np.maximum.reduceat(first, ends - counts)
         for i, (a, b) in enumerate(zip((ends - counts).tolist(), ends.tolist())):
@@ -235,7 +242,6 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     )
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = pa.list_(pa.struct([("owner", pa.int64()), ("tag", pa.int32()), ("at", pa.int32())]))
         for batch in batches:
             owners, tags = batch.column("owner").to_pylist(), batch.column("tag").to_pylist()
             for at, data, ends in _groups(batch):
@@ -248,14 +254,15 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 of = np.repeat(np.arange(len(ends)), np.diff(wanted.offsets.to_numpy()))
                 hit = np.isin(mix(gram, which), mix(wanted.flatten().to_numpy(), of))
                 begins, raw = ends - np.diff(ends, prepend=0), data.tobytes()
-                found: dict[tuple[int, bytes], list[tuple[int, int, int]]] = {}
+                # Each stretch is sent once, with the owner, and the tag and place, of every text that has it.
+                found: dict[tuple[int, bytes], list[int]] = {}
                 for g, w, a, b in zip(*(x[hit].tolist() for x in (gram, which, first, last))):
-                    member = (owners[at + w], tags[at + w], a - int(begins[w]))
-                    found.setdefault((g, raw[a : b + length]), []).append(member)
+                    member = (owners[at + w], (tags[at + w] << 32) | (a - int(begins[w])))
+                    found.setdefault((g, raw[a : b + length]), []).extend(member)
                 columns = [pa.array([k[0] for k in found], pa.int64()), pa.array([k[1] for k in found], pa.binary())]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(list(found.values()), members)], ["gram", "stretch", "members"])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(list(found.values()), pa.list_(pa.int64()))], ["gram", "stretch", "members"])
 
-    schema = "gram long, stretch binary, members array<struct<owner: long, tag: int, at: int>>"
+    schema = "gram long, stretch binary, members array<long>"
     met = searched.join(shared, "owner").mapInArrow(stretches, schema).repartition("gram").sortWithinPartitions("gram")
     spans = met.mapInArrow(_compare(length), "owner long, tag int, start int, end int").union(copies)
     listed = spans.groupBy("owner", F.col("tag").alias("of_tag")).agg(F.collect_set(F.struct("start", "end")).alias("found"))
