@@ -36,9 +36,13 @@ MESSAGE_SCHEMA = T.StructType(
 
 
 def is_json_object(value: Column | str) -> Column:
-    """True when binary or text ``value`` is valid UTF-8 holding a JSON object."""
+    """True when binary or text ``value`` is valid UTF-8 holding one JSON object and nothing else."""
     text = as_col(value).cast("string")
-    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    # Within brackets, text after the object or a second object is an error or a second element.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    strict = F.from_json(text, "_corrupt_record string", {"allowSingleQuotes": "false"})
+    is_object = F.json_object_keys(text).isNotNull() & alone & strict["_corrupt_record"].isNull()
+    return F.coalesce(F.is_valid_utf8(text) & is_object, F.lit(False))
 
 
 def decode_value(value: Column | str) -> Column:

@@ -36,10 +36,10 @@ def supply_or_default(status: Column | None = None, result: Column | None = None
 
 
 def histories_for(contracts: DataFrame, history: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
-    """Nested ``tx``/``itx`` arrays of the given contracts only (matched in lower case)."""
-    keys = contracts.select("address").distinct()
+    """Nested ``tx``/``itx`` arrays of the given contracts only (matched in lower case), from any block."""
+    keys = contracts.select("address")
     mine = history.withColumn("address", F.lower("address")).join(keys, "address", "left_semi")
-    return nest_history(earliest_history(mine, n))
+    return nest_history(earliest_history(mine, n, from_block=None, to_block=None))
 
 
 def build_messages(
@@ -54,7 +54,8 @@ def build_messages(
     Columns: ``address, bytecode, timestamp, tx, itx, supply``; ``timestamp`` is
     the wall-clock time of the run as ``yyyy-MM-dd HH:mm:ss.SSSSSS``.
     """
-    code = lookups_by_address(lookups)
+    wanted = lookups.withColumn("address", F.lower("address")).join(contracts.select("address"), "address", "left_semi")
+    code = lookups_by_address(wanted)
     nested = histories_for(contracts, history, n)
     joined = contracts.select("address").join(code, "address", "left").join(nested, "address", "left")
     return joined.select(

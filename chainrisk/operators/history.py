@@ -31,20 +31,21 @@ def history_order() -> list[Column]:
 def earliest_history(
     history: DataFrame,
     n: int = PAGE_SIZE,
-    from_block: int = FIRST_BLOCK,
-    to_block: int = LAST_BLOCK,
+    from_block: int | None = FIRST_BLOCK,
+    to_block: int | None = LAST_BLOCK,
 ) -> DataFrame:
     """The first ``n`` rows per address and kind, numbered by ``seq`` (1-based).
 
     Exact repeated rows count once; rows whose blockNumber is not an integer in
-    ``[from_block, to_block]`` are dropped.
+    ``[from_block, to_block]`` are dropped; a bound that is None doesn't apply.
     """
     block = F.col("blockNumber").try_cast("bigint")
-    rows = (
-        history.select("address", "kind", *HISTORY_FIELDS)
-        .where(block.isNotNull() & (block >= from_block) & (block <= to_block))
-        .distinct()
-    )
+    in_range = block.isNotNull()
+    if from_block is not None:
+        in_range &= block >= from_block
+    if to_block is not None:
+        in_range &= block <= to_block
+    rows = history.select("address", "kind", *HISTORY_FIELDS).where(in_range).distinct()
     ranked = first_n_per_key(rows, ["address", "kind"], history_order(), n, seq_col="seq")
     return ranked.select("address", "kind", F.col("seq").cast("int"), *HISTORY_FIELDS)
 

@@ -171,7 +171,7 @@ def token_transfer_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
 def contract_transfer_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Transfer counts, addresses touched and first/last time for every known in-scope contract."""
     contracts = on_chains(read_table(spark, tables, "smart_contracts"))
-    keys = contracts.select("address").where(F.col("address").isNotNull()).distinct()
+    keys = contracts.select("address").where(F.col("address").isNotNull())
     transfers = transfers_of(read_table(spark, tables, "token_transfers"), keys)
     sides = transfers.select(
         "contract_address",

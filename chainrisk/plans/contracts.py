@@ -19,7 +19,7 @@ from chainrisk.sources.tables import read_table
 
 DISCOVERY_CHAIN = "0x38"
 NEWEST = 100
-APPROX_RSD = 0.01
+SKETCH_BITS = 14  # a relative deviation of 0.8%
 
 
 def creations(spark: SparkSession, tables: str) -> DataFrame:
@@ -130,10 +130,13 @@ def contract_history_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_contract_counterparties(spark: SparkSession, tables: str) -> DataFrame:
-    """Approximate distinct counterparties per contract, one pass with no extra shuffle."""
+    """Approximate distinct counterparties per contract, one pass with no extra shuffle.
+
+    The sketch counts small groups exactly and grows with a group's distinct values.
+    """
     sides = _counterparty_sides(read_table(spark, tables, "explorer_history"))
     return sides.groupBy("address").agg(
-        F.approx_count_distinct("counterparty", APPROX_RSD).alias("approx_counterparties")
+        F.hll_sketch_estimate(F.hll_sketch_agg("counterparty", SKETCH_BITS)).alias("approx_counterparties")
     )
 
 

@@ -70,7 +70,7 @@ def active_wallet_addresses(
     spark: SparkSession, tables: str, chains: Sequence[str] = IN_SCOPE_CHAINS, since: int = SINCE
 ) -> DataFrame:
     """Distinct stored addresses of the active wallets (case kept)."""
-    return distinct_addresses(extract_active_wallets(spark, tables, chains, since))
+    return extract_active_wallets(spark, tables, chains, since).select("address").where(F.col("address").isNotNull())
 
 
 def extract_multichain_wallets(
@@ -180,7 +180,7 @@ def contract_transfers(
 
 def extract_contract_transfers(spark: SparkSession, tables: str) -> DataFrame:
     """Token transfers of every known in-scope contract."""
-    keys = distinct_addresses(extract_chain_contracts(spark, tables))
+    keys = extract_chain_contracts(spark, tables).select("address")
     return contract_transfers(read_table(spark, tables, "token_transfers"), keys)
 
 

@@ -22,7 +22,7 @@ from chainrisk.functions.maps import is_digit_text
 from chainrisk.functions.times import parse_wall_clock, utc_date
 from chainrisk.functions.verdicts import verdict, verdict_or_other
 from chainrisk.operators.rows import ascending, descending, newest_first, pick_one_per_key
-from chainrisk.sinks.snapshots import latest_version, mark_complete, new_version_path
+from chainrisk.sinks.snapshots import latest_version, mark_complete, next_version_path
 from chainrisk.sources.tables import read_table
 
 WATCHLIST_SIZE = 20
@@ -194,79 +194,49 @@ def latest_prediction_per_address(spark: SparkSession, tables: str) -> DataFrame
     return newest.select("address", "scored", "timestamp", "prediction", verdict("prediction").alias("verdict"))
 
 
-SEGMENT_SCHEMA = "address string, part int, first_pred string, last_pred string, flips long"
-
-
 def verdict_flips(spark: SparkSession, tables: str) -> DataFrame:
     """Contracts whose verdict changed between consecutive scorings.
 
     Records with a prediction other than '0' or '1' are set aside before
-    pairing; the count of all scorings still includes them.  The labelled
-    records are range-partitioned by address and scoring order, so an address
-    scored very often spans several tasks; each sorted partition reports, per
-    address, its first and last prediction and the flips inside it, and a
-    per-address window over those few segments adds the flips at partition
-    boundaries.
+    pairing; the count of all scorings still includes them. Flips are counted
+    within each address and day, so a contract scored very often spans several
+    tasks, and the flips between days are added from one row a day.
     """
-
-    # Defined here so that it is shipped to the Python workers by value.
-    def _segment_flips(batches):
-        """Within one sorted partition: per address, first and last prediction and inner flips."""
-        import pandas as pd
-        from pyspark import TaskContext
-
-        columns = ["address", "part", "first_pred", "last_pred", "flips"]
-        pieces = []
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            a, p = pdf["address"], pdf["prediction"]
-            changed = ((a == a.shift()) & (p != p.shift())).astype("int64")
-            g = pd.DataFrame({"address": a, "p": p, "c": changed}).groupby("address", sort=False)
-            pieces.append(
-                pd.DataFrame({"first_pred": g["p"].first(), "last_pred": g["p"].last(), "flips": g["c"].sum()})
-                .reset_index()
-            )
-        if not pieces:
-            yield pd.DataFrame({c: [] for c in columns})
-            return
-        seg = pd.concat(pieces, ignore_index=True)
-        same = seg["address"] == seg["address"].shift()
-        seg["flips"] = seg["flips"] + (same & (seg["first_pred"] != seg["last_pred"].shift())).astype("int64")
-        merged = seg.groupby((~same).cumsum(), sort=False).agg(
-            address=("address", "first"), first_pred=("first_pred", "first"),
-            last_pred=("last_pred", "last"), flips=("flips", "sum"),
-        )
-        merged["part"] = TaskContext.get().partitionId()
-        yield merged[columns]
-
     predictions = canonical_predictions(read_table(spark, tables, "prediction_log"))
     totals = predictions.groupBy("address").agg(F.count(F.lit(1)).alias("scorings"))
-    order = [
-        F.col("address").asc(),
-        F.col("_ts").asc_nulls_first(),
+    labelled = predictions.where(F.col("prediction").isin("0", "1")).select(
+        "address", "prediction", "num_transactions", "num_internal_transactions", "supply",
+        F.unix_micros(parse_wall_clock("timestamp")).alias("at"),
+        F.array_join("TxList", ",").alias("tx_list"),
+    )
+    day = F.floor(F.col("at") / 86_400_000_000).alias("day")
+    in_day = Window.partitionBy("address", "day").orderBy(
+        F.col("at").asc_nulls_first(),
         F.col("prediction").asc_nulls_last(),
         F.col("num_transactions").desc_nulls_last(),
         F.col("num_internal_transactions").desc_nulls_last(),
         F.col("supply").asc_nulls_last(),
-        F.col("_txlist").asc_nulls_last(),
-    ]
-    labelled = predictions.where(F.col("prediction").isin("0", "1")).select(
-        "address", "prediction", "num_transactions", "num_internal_transactions", "supply",
-        F.unix_micros(parse_wall_clock("timestamp")).alias("_ts"),
-        F.array_join("TxList", ",").alias("_txlist"),
+        F.col("tx_list").asc_nulls_last(),
+    )
+    paired = labelled.select("*", day).select(
+        "address", "day", "prediction",
+        F.lag("prediction").over(in_day).alias("before"),
+        F.lead("prediction").over(in_day).alias("after"),
+    )
+    days = paired.groupBy("address", "day").agg(
+        F.count(F.when(F.col("before") != F.col("prediction"), 1)).alias("flips"),
+        F.max(F.when(F.col("before").isNull(), F.col("prediction"))).alias("first"),
+        F.max(F.when(F.col("after").isNull(), F.col("prediction"))).alias("last"),
     )
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = labelled.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    segments = ranged.select("address", "prediction").mapInPandas(_segment_flips, SEGMENT_SCHEMA)
-    w = Window.partitionBy("address").orderBy("part")
-    stitched = segments.select(
-        "address", "part", "last_pred", "flips",
-        F.coalesce(F.lag("last_pred").over(w) != F.col("first_pred"), F.lit(False)).cast("long").alias("edge"),
+    by_day = Window.partitionBy("address").orderBy(F.col("day").asc_nulls_first())
+    joined = days.select(
+        "address", "flips", "last",
+        F.coalesce(F.lag("last").over(by_day) != F.col("first"), F.lit(False)).cast("long").alias("edge"),
+        F.lead("last").over(by_day).isNull().alias("newest"),
     )
-    per_address = stitched.groupBy("address").agg(
+    per_address = joined.groupBy("address").agg(
         F.sum(F.col("flips") + F.col("edge")).alias("flips"),
-        F.max_by("last_pred", "part").alias("last_prediction"),
+        F.max(F.when(F.col("newest"), F.col("last"))).alias("last_prediction"),
     )
     return (
         per_address.where(F.col("flips") > 0)
@@ -328,7 +298,7 @@ def run_upsert_prediction_index(spark: SparkSession, index_root: str, batch: Dat
     merged = merge_newest(spark.read.parquet(current), batch) if current else newest_per_address(batch).select(
         "address", *PREDICTION_COLUMNS
     )
-    path = new_version_path(index_root)
+    path = next_version_path(spark, index_root)
     merged.write.parquet(path)
     mark_complete(spark, path)
     return path

@@ -1,14 +1,13 @@
 """Session settings and the shared working folder.
 
 Jobs that write intermediate tables, models or stream checkpoints put them
-under the folder the cluster names in ``spark.checkpoint.dir``, which must be a
-shared file system (HDFS, an object store).  Only a local-mode session without
-that setting gets a fresh temporary folder of its own.
+under the folder that ``spark.checkpoint.dir`` names. It must be set when the
+session starts and lie on a file system that all executors share (HDFS, an
+object store; any folder in local mode).
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,44 +26,29 @@ DEFAULT_CONF: dict[str, str] = {
 
 
 def build_session(master: str | None = None, app_name: str = "chainrisk", **conf: str) -> SparkSession:
-    """Create or get a session with :data:`DEFAULT_CONF` plus ``conf``."""
+    """Create or get a session with :data:`DEFAULT_CONF` plus ``conf``.
+
+    A session that runs already takes over the SQL settings only.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **conf}.items():
+    settings = {**DEFAULT_CONF, **conf}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    for key, value in {**DEFAULT_CONF, **conf}.items():
-        if not key.startswith("spark.ui") and not key.startswith("spark.driver"):
-            spark.conf.set(key, value)
-    return spark
-
-
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime SQL settings of :data:`DEFAULT_CONF` to an existing session."""
-    for key, value in DEFAULT_CONF.items():
+    for key, value in settings.items():
         if key.startswith("spark.sql."):
             spark.conf.set(key, value)
     return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``.
-
-    A local-mode session without the setting gets a new temporary folder, which
-    is then recorded in the session; any other session without it is an error,
-    because a machine-local folder is not visible to other executors.
-    """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if current:
-        return current.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    current = tempfile.mkdtemp(prefix="chainrisk-")
-    spark.conf.set("spark.checkpoint.dir", current)
-    return current
+    """The shared folder from ``spark.checkpoint.dir``; an error if the session has none."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise RuntimeError("start the session with spark.checkpoint.dir set to a folder that all executors share")
+    return folder.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -17,9 +17,9 @@ from chainrisk.plans.risk import run_train_risk_model, score_messages
 from chainrisk.session import run_dir
 from chainrisk.sinks.snapshots import (
     batch_path,
-    list_versions,
+    latest_version,
     mark_complete,
-    new_version_path,
+    next_version_path,
     write_batch,
 )
 from chainrisk.sources.tables import table_path
@@ -31,27 +31,20 @@ LOG_COLUMNS: tuple[str, ...] = (
 )
 
 
-def index_version_before(spark: SparkSession, index_root: str, batch_id: int) -> str | None:
-    """Newest complete index version written by an earlier batch."""
-    bound = new_version_path(index_root, batch_id)
-    earlier = [v for v in list_versions(spark, index_root) if v < bound]
-    return earlier[-1] if earlier else None
-
-
-def upsert_index(spark: SparkSession, index_root: str, records: DataFrame, batch_id: int) -> str:
-    """Write index version ``batch_id``: the previous version with ``records`` merged in.
+def upsert_index(spark: SparkSession, index_root: str, records: DataFrame) -> str:
+    """Write the next index version: the newest one with ``records`` merged in.
 
     The index is keyed by lower-cased address and keeps each address's newest
-    record.  A retried batch rewrites its own version from the same previous
-    version, so the result does not depend on retries.
+    record. Merging the same records again changes nothing, so a batch may be
+    retried, and batch jobs and streams may write to the same index in turn.
     """
     keyed = records.select(F.lower("address").alias("address"), *PREDICTION_COLUMNS)
-    previous = index_version_before(spark, index_root, batch_id)
+    previous = latest_version(spark, index_root)
     if previous is not None:
         keyed = spark.read.parquet(previous).select("address", *PREDICTION_COLUMNS).unionByName(keyed)
     merged = pick_one_per_key(keyed, ["address"], newest_record_order(), PREDICTION_COLUMNS)
-    path = new_version_path(index_root, batch_id)
-    merged.write.mode("overwrite").parquet(path)
+    path = next_version_path(spark, index_root)
+    merged.write.parquet(path)
     mark_complete(spark, path)
     return path
 
@@ -64,7 +57,8 @@ def fan_out(
     The batch is decoded once and cached; rejected records (no address, no or
     invalid code, undecodable) go to ``rejects_root`` with their reason, the
     rest are scored into the append-only log and merged into the keyed index.
-    Every sink is keyed by the batch id, so retrying the batch is harmless.
+    Log and rejects are keyed by the batch id and the index by address, so
+    retrying the batch is harmless.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -78,7 +72,7 @@ def fan_out(
             scored = score_messages(decoded.where(F.col("reason").isNull()), pipeline).select(*LOG_COLUMNS)
             write_batch(scored, log_root, batch_id)
             logged = spark.read.parquet(batch_path(log_root, batch_id))
-            upsert_index(spark, index_root, logged, batch_id)
+            upsert_index(spark, index_root, logged)
         finally:
             decoded.unpersist()
 

@@ -21,10 +21,9 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[4]", app_name="chainrisk-tests", **{"spark.sql.shuffle.partitions": "4"})
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.checkpoint.dir": tempfile.mkdtemp(prefix="chainrisk-tests-")}
+    session = build_session("local[4]", app_name="chainrisk-tests", **settings)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="chainrisk-tests-"))
     yield session
     session.stop()
 
