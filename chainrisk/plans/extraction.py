@@ -69,7 +69,7 @@ def extract_active_wallets(
 def active_wallet_addresses(
     spark: SparkSession, tables: str, chains: Sequence[str] = IN_SCOPE_CHAINS, since: int = SINCE
 ) -> DataFrame:
-    """Distinct stored addresses of the active wallets (case kept)."""
+    """Stored addresses of the active wallets (case kept); one may come more than once."""
     return extract_active_wallets(spark, tables, chains, since).select("address").where(F.col("address").isNotNull())
 
 
