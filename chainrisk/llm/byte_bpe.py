@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from chainrisk.llm.chunk_tokenizer import by_bytes
 from chainrisk.sources.tables import read_table
 
-KEPT_WORDS = 300_000  # merged words held by a worker before it starts anew
+KEPT_WORDS = 200_000  # merged words held by a worker before it starts anew
 
 # Character classes. s, t, m, d, r, v, e and l are letters that can follow an
 # apostrophe in 's 't 'm 'd 're 've 'll.
@@ -207,7 +207,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
         for batch in batches:
             at = 0
             # A batch has many more tokens than rows, so it is returned in parts.
-            for texts in by_bytes(batch.column("text"), 1 << 20):
+            for texts in by_bytes(batch.column("text"), 1 << 19):
                 ids = bpe.encode(texts)
                 offsets = pa.array(np.cumsum([0, *map(len, ids)], dtype=np.int32))
                 lists = [

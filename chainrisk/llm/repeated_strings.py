@@ -10,6 +10,7 @@ next to each other, and their bytes are compared before anything is removed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -153,33 +154,38 @@ def _compare(length: int):
     """Turns stretches, in order of their gram, into the spans to remove."""
 
     def spans(rows: dict[str, list]) -> pa.RecordBatch:
-        stretches: dict[tuple[int, bytes], list[tuple[int, int, int]]] = {}
+        stretches: dict[tuple[int, bytes], list[int]] = {}
         for gram, stretch, members in zip(rows["gram"], rows["stretch"], rows["members"]):
-            places = ((owner, place >> 32, place & 0xFFFFFFFF) for owner, place in zip(members[::2], members[1::2]))
-            stretches.setdefault((gram, stretch), []).extend(places)
-        keys, members = list(stretches), list(stretches.values())
-        groups = np.array([g for g, _ in keys], np.int64)
-        owners = np.array([min(m)[0] for m in members])
+            stretches.setdefault((gram, stretch), []).extend(members)
+        keys = list(stretches)
+        n_members = np.array([len(m) // 2 for m in stretches.values()])
+        members = np.fromiter(chain.from_iterable(stretches.values()), np.int64).reshape(-1, 2)
+        owner, tag, at = members[:, 0], members[:, 1] >> 32, members[:, 1] & 0xFFFFFFFF
+        owners = np.minimum.reduceat(owner, np.cumsum(n_members) - n_members)
         counts = np.array([len(s) for _, s in keys]) - length + 1
-        ends, first = np.cumsum(counts), np.repeat(owners, counts)
+        begins, first = np.cumsum(counts) - counts, np.repeat(owners, counts)
         # A gram with one stretch has equal strings only in the texts that share the stretch.
-        group = np.unique(groups, return_inverse=True)[1]
-        several = np.flatnonzero(np.bincount(group)[group] > 1)
-        if len(several):
-            found_first = _first_owners(groups[several], [keys[i][1] for i in several], owners[several], length)
-            first[np.repeat(np.isin(np.arange(len(keys)), several), counts)] = found_first
-        found: list[tuple[int, int, int, int]] = []
-        low, high = np.minimum.reduceat(first, ends - counts), np.maximum.reduceat(first, ends - counts)
-        for i, (a, b) in enumerate(zip((ends - counts).tolist(), ends.tolist())):
-            for owner, tag, at in members[i]:
-                if high[i] < owner:
-                    found.append((owner, tag, at, at + b - a + length - 1))
-                elif low[i] < owner:
-                    edges = np.flatnonzero(np.diff(np.concatenate([[False], first[a:b] < owner, [False]])))
-                    found += [(owner, tag, at + s, at + e + length - 1) for s, e in edges.reshape(-1, 2).tolist()]
-        columns = list(zip(*found)) or [()] * 4
-        types = (pa.int64(), pa.int32(), pa.int32(), pa.int32())
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["owner", "tag", "start", "end"])
+        group = np.unique([g for g, _ in keys], return_inverse=True)[1]
+        several = np.bincount(group)[group] > 1
+        if several.any():
+            chosen = np.flatnonzero(several)
+            found = _first_owners(group[chosen], [keys[i][1] for i in chosen], owners[chosen], length)
+            first[np.repeat(several, counts)] = found
+        low, high = np.minimum.reduceat(first, begins), np.maximum.reduceat(first, begins)
+        of = np.repeat(np.arange(len(keys)), n_members)
+        whole = np.flatnonzero(high[of] < owner)
+        part = np.flatnonzero((low[of] < owner) & (high[of] >= owner))
+        # Of the others, runs of strings that an earlier text has.
+        n = counts[of[part]]
+        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        gone = first[np.repeat(begins[of[part]], n) + place] < np.repeat(owner[part], n)
+        starts = np.flatnonzero(gone & ((place == 0) | ~np.roll(gone, 1)))
+        stops = np.flatnonzero(gone & ((place == np.repeat(n, n) - 1) | ~np.roll(gone, -1)))
+        row = np.concatenate([whole, np.repeat(part, n)[starts]])
+        start = at[row] + np.concatenate([np.zeros(len(whole), np.int64), place[starts]])
+        end = at[row] + np.concatenate([counts[of[whole]], place[stops] + 1]) + length - 1
+        columns = (owner[row], tag[row].astype(np.int32), start.astype(np.int32), end.astype(np.int32))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["owner", "tag", "start", "end"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []

@@ -65,7 +65,7 @@ def test_mix_comes_near_its_targets(spark):
     assert Counter(mixed.collect()) == Counter(mix_documents(docs.repartition(3)).collect())
     taken = Counter()
     for r in mixed.collect():
-        taken[r["source"]] += len(r["text"].split())
+        taken[r["source"]] += len((r["text"] or "").split())
     assert max(Counter(r["doc_id"] for r in mixed.collect()).values()) <= 2
     for source, r in plan.items():
         assert abs(taken[source] - r["target"]) <= 0.03 * r["source_size"]
