@@ -11,7 +11,8 @@ import functools
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,12 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _CUT = re.compile(f"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
 
+# A word of Latin letters, and the ASCII marks right after it; an apostrophe can begin an ending such as 's.
+_LATIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]")
+_WORD = re.compile(f"( ?{_LATIN.pattern}+)([!-&(-/:-@\\[-`{{-~]*)")
+
 SECTION_CHARS = 1 << 20  # longer texts are cut into sections
-KEPT_CHUNKS = 300_000  # encodings held by a worker before it starts anew
+KEPT_CHUNKS = 1_000_000  # encodings held by a worker before it starts anew
 
 
 class ChunkTokenizer:
@@ -35,6 +40,7 @@ class ChunkTokenizer:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker a core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._library = Tokenizer.from_file(path)
         self._library.no_truncation()
@@ -50,30 +56,32 @@ class ChunkTokenizer:
             and not spec.get("normalizer")
             and not any(re.search(r"\s", s) for s in self._special)
         )
-        vocabulary = self._library.get_vocab(with_added_tokens=True)
-        self.size = max(vocabulary.values()) + 1
-        self._token_bytes = np.zeros(self.size, np.int64)
-        for token, i in vocabulary.items():
-            self._token_bytes[i] = len(token)  # one character stands for one byte
+        self.size = max(self._library.get_vocab(with_added_tokens=True).values()) + 1
+        self._model = self._library.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._alphabet = {
+            ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0x250)) if c == " " or _LATIN.match(c)
+        }
         self._ids: dict[str, bytes] = {}
         self._counts: dict[str, int] = {}
 
-    def _whole(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self._library.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_new(self, chunks: list[str]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
-        """Chunks, all their ids, and where each chunk's ids end."""
-        spaced = [c for c in chunks if c[0] == " " and not c[1:2].isspace() and len(c) > 1]
-        for at in range(0, len(spaced), 1000):
-            part = spaced[at : at + 1000]
-            ids = self._whole(["".join(part)])[0]
-            token_ends = np.cumsum(self._token_bytes[ids])
-            chunk_ends = np.cumsum([len(c.encode()) for c in part])
-            yield part, ids, np.searchsorted(token_ends, chunk_ends) + 1
-        rest = list(set(chunks).difference(spaced))
-        if rest:
-            each = self._whole(rest)
-            yield rest, np.concatenate(each), np.cumsum([len(x) for x in each])
+    def _whole(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_new(self, chunks: list[str]) -> Iterator[tuple[str, list[int]]]:
+        """Each chunk and its ids."""
+        found = list(map(_WORD.fullmatch, chunks))
+        # A plain word, and the marks after it, are what the split pattern finds: the model takes them as they are.
+        plain = [m for m in found if m]
+        words = "\n".join([m[1] for m in plain]).translate(self._alphabet).split("\n")
+        tokenize = self._model.tokenize
+        for m, word in zip(plain, words):
+            ids = [t.id for t in tokenize(word)]
+            if m[2]:
+                ids += [t.id for t in tokenize(m[2])]
+            yield m[0], ids
+        rest = [c for c, m in zip(chunks, found) if not m]
+        yield from zip(rest, self._whole(rest))
 
     def _sections(self, text: str) -> Iterator[str]:
         at = 0
@@ -82,46 +90,31 @@ class ChunkTokenizer:
             at = cut.start()
         yield text[at:]
 
-    def _split(self, text: str) -> list[str] | None:
-        """The chunks of a section, or None where it must stay whole."""
-        return _CHUNK.findall(text) if self._cuts and not any(s in text for s in self._special) else None
+    def _split(self, text: str) -> list[str] | str:
+        """The chunks of a section, or the section where it must stay whole."""
+        return _CHUNK.findall(text) if self._cuts and not any(s in text for s in self._special) else text
 
-    def count(self, texts: list[str]) -> list[int]:
-        """The number of tokens of each text."""
-        known = self._counts
+    def _each(self, texts: list[str], known: dict, keep: Callable, join: Callable) -> Iterator[list]:
+        """For each text, what ``join`` makes of every section's chunks, each as ``keep`` left its ids in ``known``."""
         if len(known) > KEPT_CHUNKS:
             known.clear()
-        new: set[str] = set()
-        for text in texts:
-            for section in self._sections(text):
-                new.update(c for c in self._split(section) or () if c not in known)
-        for chunks, _, ends in self._encode_new(list(new)):
-            known.update(zip(chunks, np.diff(ends, prepend=0).tolist()))
+        split = [list(map(self._split, self._sections(text))) for text in texts]
+        new = set().union(*(part for parts in split for part in parts if isinstance(part, list)))
+        known.update((chunk, keep(ids)) for chunk, ids in self._encode_new(list(new.difference(known))))
+        for parts in split:
+            yield [
+                keep(self._whole([part])[0]) if isinstance(part, str) else join(map(known.__getitem__, part))
+                for part in parts
+            ]
 
-        def length(section: str) -> int:
-            chunks = self._split(section)
-            return len(self._whole([section])[0]) if chunks is None else sum(map(known.__getitem__, chunks))
-
-        return [sum(map(length, self._sections(text))) for text in texts]
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each text."""
+        return list(map(sum, self._each(texts, self._counts, len, sum)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers."""
-        known = self._ids
-        if len(known) > KEPT_CHUNKS:
-            known.clear()
-        new: set[str] = set()
-        for text in texts:
-            for section in self._sections(text):
-                new.update(c for c in self._split(section) or () if c not in known)
-        for chunks, ids, ends in self._encode_new(list(new)):
-            data, stops = ids.tobytes(), (4 * ends).tolist()
-            known.update((c, data[a:b]) for c, a, b in zip(chunks, [0, *stops], stops))
-
-        def ids_of(section: str) -> bytes:
-            chunks = self._split(section)
-            return self._whole([section])[0].tobytes() if chunks is None else b"".join(map(known.__getitem__, chunks))
-
-        return [np.frombuffer(b"".join(map(ids_of, self._sections(text))), "<u4") for text in texts]
+        pack = lambda ids: array("I", ids).tobytes()
+        return [np.frombuffer(b"".join(parts), "<u4") for parts in self._each(texts, self._ids, pack, b"".join)]
 
 
 @functools.lru_cache(maxsize=2)
@@ -130,7 +123,7 @@ def load_tokenizer(path: str) -> ChunkTokenizer:
     return ChunkTokenizer(path)
 
 
-def by_bytes(texts: pa.Array, most: int = 4 << 20) -> Iterator[list[str]]:
+def by_bytes(texts: pa.Array, most: int = 1 << 20) -> Iterator[list[str]]:
     """Consecutive groups of about ``most`` characters; NULL becomes empty text."""
     group: list[str] = []
     size = 0
