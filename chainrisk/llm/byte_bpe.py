@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from chainrisk.llm.chunk_tokenizer import by_bytes
 from chainrisk.sources.tables import read_table
 
-KEPT_WORDS = 200_000  # merged words held by a worker before it starts anew
+KEPT_WORDS = 400_000  # merged words held by a worker before it starts anew
 
 # Character classes. s, t, m, d, r, v, e and l are letters that can follow an
 # apostrophe in 's 't 'm 'd 're 've 'll.
