@@ -36,9 +36,12 @@ def utc_hour(ts: Column | str) -> Column:
 
 
 def parse_wall_clock(c: Column | str) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss.SSSSSS`` text as a UTC instant; NULL when it does not parse."""
+    """Parse ``yyyy-MM-dd HH:mm:ss`` text as a UTC instant; NULL when it does not parse.
+
+    A point and one to six digits may follow: clocks leave the fraction out on a whole second.
+    """
     text = F.concat(as_col(c), F.lit(" +0000"))
-    return F.try_to_timestamp(text, F.lit(WALL_CLOCK_FORMAT + " xx"))
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS] xx"))
 
 
 def wall_clock(c: Column | str | None = None) -> Column:

@@ -32,6 +32,14 @@ def distinct_rows(df: DataFrame, keep: Sequence[str | Column] | None = None) ->
     return df.select(*kept, *fingerprint).distinct().drop("__fp64", "__fp32")
 
 
+def spread_nulls(key: Column, other: Column) -> Column:
+    """An address to join by; where it is NULL, text from ``other`` that matches no address.
+
+    A join sends all NULL keys to one task, and these to many.
+    """
+    return F.coalesce(key, F.concat(F.lit("none: "), other.cast("string")))
+
+
 def ascending(c: Column, nulls_last: bool = True) -> list[Column]:
     """Sort-key parts that order ``c`` ascending, with NULLs last by default."""
     return [c.isNull() if nulls_last else c.isNotNull(), c]

@@ -21,7 +21,7 @@ from chainrisk.functions.hexcode import code_length_bytes
 from chainrisk.functions.maps import is_digit_text
 from chainrisk.functions.times import parse_wall_clock, utc_date
 from chainrisk.functions.verdicts import verdict, verdict_or_other
-from chainrisk.operators.rows import ascending, descending, newest_first, pick_one_per_key
+from chainrisk.operators.rows import ascending, descending, newest_first, pick_one_per_key, spread_nulls
 from chainrisk.sinks.snapshots import latest_version, mark_complete, next_version_path
 from chainrisk.sources.tables import read_table
 
@@ -59,6 +59,12 @@ def newest_per_address(predictions: DataFrame, extra_aggs=()) -> DataFrame:
     )
 
 
+def newest_predictions(predictions: DataFrame) -> DataFrame:
+    """Each canonical address's newest ``prediction`` alone, without the wide columns of its record."""
+    order = [*newest_first(parse_wall_clock("timestamp")), *ascending(F.col("prediction"))]
+    return pick_one_per_key(canonical_predictions(predictions), ["address"], order, ["prediction"])
+
+
 def scored_addresses(predictions: DataFrame) -> DataFrame:
     """Distinct canonical addresses with any prediction record, NULL predictions included."""
     return canonical_predictions(predictions).select("address").distinct()
@@ -94,9 +100,10 @@ def request_status(spark: SparkSession, tables: str) -> DataFrame:
         "canonical", canonical_address("address")
     )
     scored = scored_addresses(read_table(spark, tables, "prediction_log")).select(
-        F.col("address").alias("canonical"), F.lit(True).alias("scored")
+        F.col("address").alias("key"), F.lit(True).alias("scored")
     )
-    joined = requests.join(scored, "canonical", "left")
+    keyed = requests.withColumn("key", spread_nulls(F.col("canonical"), F.col("request_id")))
+    joined = keyed.join(scored, "key", "left")
     status = (
         F.when(F.col("canonical").isNull(), F.lit("rejected"))
         .when(F.col("scored"), F.lit("already_scored"))
@@ -128,24 +135,39 @@ def request_daily_funnel(spark: SparkSession, tables: str) -> DataFrame:
 
 def resolve_request_results(spark: SparkSession, tables: str) -> DataFrame:
     """Each request's answer from its contract's newest record: Completed, Not Found or Error."""
-    requests = read_table(spark, tables, "api_requests").withColumn(
-        "canonical", canonical_address("address")
-    )
-    newest = newest_per_address(read_table(spark, tables, "prediction_log")).select(
-        F.col("address").alias("canonical"), "prediction", F.lit(True).alias("found")
-    )
-    joined = requests.join(newest, "canonical", "left")
+    requests = read_table(spark, tables, "api_requests")
+    return answers(requests.select("request_id", "address"), read_table(spark, tables, "prediction_log"))
+
+
+def answers(requests: DataFrame, predictions: DataFrame) -> DataFrame:
+    """``status`` and ``verdict`` for each ``request_id``, by the canonical form of its ``address``."""
+    newest = newest_predictions(predictions).select(F.col("address").alias("key"), "prediction", F.lit(True).alias("found"))
+    keyed = requests.withColumn("key", spread_nulls(canonical_address("address"), F.col("request_id")))
     label = verdict("prediction")
     status = (
         F.when(F.col("found").isNull(), F.lit("Not Found"))
         .when(label.isNotNull(), F.lit("Completed"))
         .otherwise(F.lit("Error"))
     )
-    return joined.select(
+    return keyed.join(newest, "key", "left").select(
         "request_id", status.alias("status"), F.when(F.col("found"), label).alias("verdict")
     )
 
 
+def contract_verdict_lookup(spark: SparkSession, tables: str, address: str | None = None) -> DataFrame:
+    """The newest verdict of one address as typed; by default of the one scored most often. Always one row."""
+    log = canonical_predictions(read_table(spark, tables, "prediction_log"))
+    if address is None:
+        most = log.groupBy("address").count().orderBy(F.desc("count"), "address").limit(1)
+        asked = most.agg(F.first("address").alias("address"))
+    else:
+        asked = spark.createDataFrame([(address,)], "address string")
+    asked = asked.select(F.col("address").alias("request_id"), "address")
+    key = asked.select(canonical_address("address").alias("address"))
+    mine = log.join(F.broadcast(key), "address", "left_semi")  # one row
+    return answers(asked, mine).withColumnRenamed("request_id", "reference_id")
+
+
 # -- prediction log ---------------------------------------------------------------------------
 
 
@@ -307,7 +329,7 @@ def run_upsert_prediction_index(spark: SparkSession, index_root: str, batch: Dat
 # -- DuckDB statements stating the exact results above (used by the tests) ------------------
 
 _CANON = "CASE WHEN regexp_full_match({c}, '0[xX][0-9a-fA-F]{{40}}') THEN lower({c}) END"
-_TS = "try_strptime(timestamp, '%Y-%m-%d %H:%M:%S.%f')"
+_TS = "try_strptime(timestamp, ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S'])"
 _NEWEST_ORDER_SQL = f"""{_TS} DESC NULLS LAST, prediction ASC NULLS LAST, num_transactions DESC NULLS LAST,
   num_internal_transactions DESC NULLS LAST, supply ASC NULLS LAST,
   array_to_string(TxList, ',') ASC NULLS LAST"""
@@ -355,6 +377,12 @@ SELECT request_id,
 FROM api_requests r LEFT JOIN n ON n.address = {_CANON.format(c='r.address')}
 """
 
+CONTRACT_VERDICT_LOOKUP_SQL = f"""
+SELECT address AS reference_id, CASE WHEN prediction IN ('0', '1') THEN 'Completed' ELSE 'Error' END AS status,
+       CASE prediction WHEN '0' THEN 'RISKY' WHEN '1' THEN 'SAFE' END AS verdict
+FROM ({_RANKED_PREDICTIONS_SQL}) WHERE pick = 1 ORDER BY scored DESC, address LIMIT 1
+"""
+
 PREDICTION_COUNTS_PER_ADDRESS_SQL = f"""
 SELECT a AS address, count(*) AS predictions, count(*) FILTER (WHERE prediction = '0') AS risky,
        count(*) FILTER (WHERE prediction = '1') AS safe,

@@ -5,7 +5,7 @@ names.  Only queries whose result can be stated exactly appear here; the
 statements themselves live beside each query's code.
 """
 
-from chainrisk.plans import chain_stats, contracts, extraction, results, risk
+from chainrisk.plans import chain_stats, contracts, exposure, extraction, results, risk
 
 QUERIES: dict[str, str] = {
     "chain_daily_transaction_stats": chain_stats.CHAIN_DAILY_TRANSACTION_STATS_SQL,
@@ -51,5 +51,9 @@ QUERIES: dict[str, str] = {
     "fit_feature_scaler": risk.FIT_FEATURE_SCALER_SQL,
     "scale_features": risk.SCALE_FEATURES_SQL,
     "assign_nearest_centre": risk.ASSIGN_NEAREST_CENTRE_SQL,
+    "contract_verdict_lookup": results.CONTRACT_VERDICT_LOOKUP_SQL,
+    "deployer_risk_profile": exposure.DEPLOYER_RISK_PROFILE_SQL,
+    "token_holder_concentration": exposure.TOKEN_HOLDER_CONCENTRATION_SQL,
+    "lending_liquidation_timeline": exposure.LENDING_LIQUIDATION_TIMELINE_SQL,
     "contract_code_clones": risk.CONTRACT_CODE_CLONES_SQL,
 }
