@@ -17,6 +17,7 @@ address sets from the tables directly instead of reading saved ones.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ from chainrisk.operators.selection import (
     successful_since,
     transfers_of,
 )
+from chainrisk.session import run_dir
 from chainrisk.sinks.files import write_address_set, write_csv, write_jsonl
 from chainrisk.sources.documents import read_address_set
 from chainrisk.sources.tables import read_table
@@ -192,6 +194,49 @@ def run_extract_contract_transfers(spark: SparkSession, tables: str, contract_se
     return path
 
 
+# -- all stages -----------------------------------------------------------------------------
+
+
+def run_full_extraction(spark: SparkSession, tables: str, out: str) -> dict[str, str]:
+    """Run the three stages in order, each reading the address sets that earlier ones saved."""
+    paths = run_extract_wallets(spark, tables, out)
+    paths["multichain_wallets"] = run_extract_multichain_wallets(spark, tables, out)
+    contracts = run_extract_contracts(spark, tables, out)
+    paths |= {"smart_contracts": contracts["contracts"], "contract_addresses": contracts["contract_addresses"]}
+    paths |= run_extract_chain_activity(spark, tables, paths["wallet_addresses"], out)
+    paths["token_transfers"] = run_extract_contract_transfers(spark, tables, paths["contract_addresses"], out)
+    return paths
+
+
+def full_batch_extraction(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the whole extraction to a new run folder and count what each output holds per chain.
+
+    Outputs that span chains have one row with the chain ``all``.
+    """
+    paths = run_full_extraction(spark, tables, run_dir(spark, "extraction"))
+    by_chain = {
+        name: spark.read.schema(f"{column} string").json(paths[name]).select(F.col(column).alias("chain"))
+        for name, column in (
+            ("wallets", "chainId"), ("smart_contracts", "chainId"),
+            ("transactions", "chain_id"), ("lending_events", "chain_id"), ("tokens", "chain_id"),
+        )
+    }
+    transfers = spark.read.schema("transfer_id string, chain_id string").csv(paths["token_transfers"], header=True)
+    by_chain["token_transfers"] = transfers.select(F.col("chain_id").alias("chain"))
+    whole = {
+        "multichain_wallets": spark.read.schema("_id string").json(paths["multichain_wallets"]),
+        "wallet_addresses": read_address_set(spark, paths["wallet_addresses"]),
+        "contract_addresses": read_address_set(spark, paths["contract_addresses"]),
+    }
+    counts = []
+    for name, rows in by_chain.items():
+        per_chain = rows.agg(*(F.count_if(F.col("chain") == c).alias(c) for c in IN_SCOPE_CHAINS))
+        counts.append(per_chain.unpivot([], list(IN_SCOPE_CHAINS), "chain", "rows").select(F.lit(name).alias("output"), "chain", "rows"))
+    for name, rows in whole.items():
+        counts.append(rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), F.lit("all").alias("chain"), "rows"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 # -- DuckDB statements stating the exact results above (used by the tests) ------------------
 
 _IN_SCOPE_SQL = "('0x1', '0x38', '0x89')"
