@@ -27,7 +27,7 @@ def main() -> None:
     spark = build_session(args.master, app_name=f"chainrisk {function}")
     df = job(spark, args.tables)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         df.show(args.rows, truncate=False)
 

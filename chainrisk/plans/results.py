@@ -89,8 +89,8 @@ def run_validate_requests(spark: SparkSession, tables: str, out: str) -> dict[st
     """Write accepted and rejected requests to separate outputs."""
     checked = validate_requests(spark, tables)
     paths = {"accepted": f"{out}/accepted", "rejected": f"{out}/rejected"}
-    checked.where("valid").drop("valid").write.mode("overwrite").parquet(paths["accepted"])
-    checked.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(paths["rejected"])
+    checked.where("valid").drop("valid").write.parquet(paths["accepted"])
+    checked.where(~F.col("valid")).drop("valid").write.parquet(paths["rejected"])
     return paths
 
 

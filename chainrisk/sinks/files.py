@@ -1,4 +1,4 @@
-"""File outputs of the extraction jobs."""
+"""File outputs of the extraction jobs. Output folders must be new: nothing is ever replaced."""
 
 from __future__ import annotations
 
@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 
 def write_jsonl(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """One JSON object per line, replacing earlier output; one folder per value of ``partition_by``.
+    """One JSON object per line in a new folder; one folder per value of ``partition_by``.
 
     NULL fields are left out of the objects, as a document store returns
     absent fields.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.json(path)
 
 
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """CSV with a header row, replacing earlier output; one folder per ``partition_by`` value."""
-    writer = df.write.mode("overwrite").option("header", True)
+    """CSV with a header row in a new folder; one folder per ``partition_by`` value."""
+    writer = df.write.option("header", True)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
@@ -45,7 +45,7 @@ def write_address_set(addresses: DataFrame, path: str, per_line: int = 10000) ->
         grouped = distinct.groupBy(bucket.alias("line")).agg(
             F.to_json(F.sort_array(F.collect_list("address"))).alias("value")
         )
-        grouped.select("value").write.mode("overwrite").text(path)
+        grouped.select("value").write.text(path)
         return n
     finally:
         distinct.unpersist()
