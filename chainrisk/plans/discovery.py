@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chainrisk.functions.messages import MESSAGE_SCHEMA
 from chainrisk.operators.enrich import build_messages, encode_messages
 from chainrisk.operators.selection import contract_creations
 from chainrisk.plans.contracts import DISCOVERY_CHAIN, NEWEST, newest_creation_rows
 from chainrisk.plans.results import request_status
+from chainrisk.session import run_dir
 from chainrisk.sinks.topic import publish_messages
 from chainrisk.sources.tables import read_table
 
@@ -26,7 +28,7 @@ def _lookups_and_history(spark: SparkSession, tables: str) -> tuple[DataFrame, D
     return read_table(spark, tables, "contract_lookups"), read_table(spark, tables, "explorer_history")
 
 
-def discover_new_contracts(spark: SparkSession, tables: str, n: int = NEWEST) -> DataFrame:
+def newest_contract_messages(spark: SparkSession, tables: str, n: int = NEWEST) -> DataFrame:
     """Messages for the ``n`` newest creations on 0x38 that name a created address."""
     newest = newest_creation_rows(spark, tables, n).where(F.col("receipt_contract_address").isNotNull())
     contracts = newest.select(F.lower("receipt_contract_address").alias("address"))
@@ -34,7 +36,7 @@ def discover_new_contracts(spark: SparkSession, tables: str, n: int = NEWEST) ->
     return build_messages(contracts, lookups, history)
 
 
-def backfill_contract_messages(spark: SparkSession, tables: str) -> DataFrame:
+def all_contract_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Messages for every contract ever created on 0x38, to backfill the archive."""
     txs = read_table(spark, tables, "chain_transactions").where(F.col("chain_id") == DISCOVERY_CHAIN)
     contracts = (
@@ -57,31 +59,35 @@ def submitted_messages(spark: SparkSession, tables: str) -> DataFrame:
     return build_messages(contracts, lookups, history)
 
 
-def submit_score_requests(spark: SparkSession, tables: str) -> DataFrame:
-    """Each request's outcome: ``submitted``, ``already_scored`` or ``rejected``."""
-    return request_status(spark, tables).select("request_id", "address", "status")
-
-
 def run_publish(messages: DataFrame, path: str | None = None, fmt: str = "text", **options: str) -> None:
     """Publish messages (one JSON value each) to the topic or, offline, to ``path``."""
     publish_messages(encode_messages(messages).select("value"), path, fmt, **options)
 
 
-def run_discover_new_contracts(spark: SparkSession, tables: str, path: str | None = None,
-                               fmt: str = "text", **options: str) -> None:
-    run_publish(discover_new_contracts(spark, tables), path, fmt, **options)
+def published(messages: DataFrame, path: str) -> DataFrame:
+    """Publish ``messages`` under ``path`` and return what was published, read back from there."""
+    run_publish(messages, path)
+    values = messages.sparkSession.read.text(path)
+    return values.select(F.from_json("value", MESSAGE_SCHEMA).alias("m")).select("m.*")
+
 
+def discover_new_contracts(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Publish messages for the newest creations, to a new run folder unless ``path`` is given; returns them."""
+    return published(newest_contract_messages(spark, tables), path or run_dir(spark, "discover_new_contracts"))
 
-def run_backfill_contract_messages(spark: SparkSession, tables: str, path: str | None = None,
-                                   fmt: str = "text", **options: str) -> None:
-    run_publish(backfill_contract_messages(spark, tables), path, fmt, **options)
 
+def backfill_contract_messages(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Publish messages for every creation, to a new run folder unless ``path`` is given; returns them."""
+    return published(all_contract_messages(spark, tables), path or run_dir(spark, "backfill_contract_messages"))
 
-def run_submit_score_requests(spark: SparkSession, tables: str, path: str | None = None,
-                              fmt: str = "text", **options: str) -> DataFrame:
-    """Publish messages for the submitted addresses; returns the per-request outcome."""
-    run_publish(submitted_messages(spark, tables), path, fmt, **options)
-    return submit_score_requests(spark, tables)
+
+def submit_score_requests(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Publish messages for requested addresses that are not yet scored.
+
+    Returns each request's outcome: ``submitted``, ``already_scored`` or ``rejected``.
+    """
+    run_publish(submitted_messages(spark, tables), path or run_dir(spark, "submit_score_requests"))
+    return request_status(spark, tables).select("request_id", "address", "status")
 
 
 def scheduled_discovery_runs(

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from chainrisk.functions.addresses import canonical_address
 from chainrisk.functions.amounts import part_sums, total_text
 from chainrisk.functions.times import epoch_day
+from chainrisk.operators.components import connected_components
 from chainrisk.operators.rows import distinct_rows, spread_nulls
-from chainrisk.operators.selection import IN_SCOPE_CHAINS, on_chains
+from chainrisk.operators.selection import IN_SCOPE_CHAINS, is_creation, on_chains
 from chainrisk.plans.contracts import creations
 from chainrisk.plans.results import newest_predictions
 from chainrisk.sources.tables import read_table
@@ -32,6 +33,25 @@ def deployer_risk_profile(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def deployer_rings(spark: SparkSession, tables: str) -> DataFrame:
+    """Deployers of a chain that paid one another, directly or through other deployers.
+
+    One row for each deployer with such a link: the ``ring`` it belongs to, named
+    by its smallest address, and how many ``members`` that has.
+    """
+    txs = read_table(spark, tables, "chain_transactions")
+    wallet = lambda address: F.struct("chain_id", F.lower(address).alias("address"))
+    deployers = txs.where(is_creation()).select(wallet("from_address").alias("a"))
+    paid = txs.where("receipt_status = 1 AND value RLIKE '[1-9]' AND to_address IS NOT NULL")
+    links = paid.select(wallet("from_address").alias("a"), wallet("to_address").alias("b")).distinct()
+    links = links.join(deployers, "a", "left_semi").join(deployers.withColumnRenamed("a", "b"), "b", "left_semi")
+    rings = connected_components(links)
+    sizes = rings.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    return rings.join(sizes, "component").select(
+        "node.chain_id", F.col("node.address").alias("deployer"), F.col("component.address").alias("ring"), "members"
+    )
+
+
 def risky_contract_exposure(spark: SparkSession, tables: str) -> DataFrame:
     """Wallets that sent successful transactions to contracts judged RISKY now, and the wei they paid."""
     txs = read_table(spark, tables, "chain_transactions").where("receipt_status = 1")
@@ -134,6 +154,18 @@ SELECT chain_id, deployer, count(contract) AS contracts, count(n.address) AS sco
 FROM c LEFT JOIN ({_NEWEST_SQL}) n ON contract = n.address GROUP BY ALL
 """
 
+DEPLOYER_RINGS_SQL = """
+WITH RECURSIVE d AS (SELECT DISTINCT chain_id, lower(from_address) AS a FROM chain_transactions
+                     WHERE to_address IS NULL AND input <> '0x'),
+e AS (SELECT DISTINCT t.chain_id, lower(from_address) AS a, lower(to_address) AS b FROM chain_transactions t
+      WHERE receipt_status = 1 AND CAST(value AS DOUBLE) > 0 AND lower(from_address) <> lower(to_address)
+        AND (t.chain_id, lower(from_address)) IN (SELECT (chain_id, a) FROM d)
+        AND (t.chain_id, lower(to_address)) IN (SELECT (chain_id, a) FROM d)),
+l AS (SELECT chain_id, a, b FROM e UNION SELECT chain_id, b, a FROM e),
+r AS (SELECT chain_id, a, a AS b FROM l UNION SELECT r.chain_id, r.a, l.b FROM r JOIN l ON r.chain_id = l.chain_id AND r.b = l.a)
+SELECT chain_id, a AS deployer, min(b) AS ring, count(*) AS members FROM r GROUP BY ALL
+"""
+
 TOKEN_HOLDER_CONCENTRATION_SQL = """
 WITH d AS (SELECT chainId, lower(address) AS holder, tokens FROM wallets WHERE chainId IN ('0x1', '0x38', '0x89')
            QUALIFY row_number() OVER (PARTITION BY chainId, lower(address)

@@ -53,6 +53,7 @@ QUERIES: dict[str, str] = {
     "assign_nearest_centre": risk.ASSIGN_NEAREST_CENTRE_SQL,
     "contract_verdict_lookup": results.CONTRACT_VERDICT_LOOKUP_SQL,
     "deployer_risk_profile": exposure.DEPLOYER_RISK_PROFILE_SQL,
+    "deployer_rings": exposure.DEPLOYER_RINGS_SQL,
     "token_holder_concentration": exposure.TOKEN_HOLDER_CONCENTRATION_SQL,
     "lending_liquidation_timeline": exposure.LENDING_LIQUIDATION_TIMELINE_SQL,
     "contract_code_clones": risk.CONTRACT_CODE_CLONES_SQL,

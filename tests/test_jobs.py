@@ -57,11 +57,12 @@ def test_rejects_and_requests_outputs(spark, odd, scratch):
 
 
 def test_published_messages_decode(spark, sf001, scratch):
-    discovery.run_discover_new_contracts(spark, sf001, f"{scratch}/topic")
+    messages = discovery.discover_new_contracts(spark, sf001, f"{scratch}/topic")
     values = spark.read.text(f"{scratch}/topic")
     decoded = values.select(decode_value(F.col("value").cast("binary")).alias("m")).select("m.*")
-    assert same(decoded.select("address", "bytecode", "supply"),
-                discovery.discover_new_contracts(spark, sf001).select("address", "bytecode", "supply"))
+    assert same(decoded, messages)
+    built = discovery.newest_contract_messages(spark, sf001)
+    assert same(decoded.drop("timestamp"), built.select(decoded.columns).drop("timestamp"))
 
 
 def test_verdict_flips_hot_address_spans_partitions(spark, scratch):
