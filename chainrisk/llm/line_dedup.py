@@ -1,9 +1,10 @@
 """Removal of line passages that stand in the corpus more than once.
 
-A rolling hash over the hashes of neighbouring lines ends a chunk where it meets
-a fixed pattern. The same passage is therefore cut at the same lines wherever it
-stands. Chunks of two or more lines that occur again are removed after their
-bytes have been compared; the first occurrence stays.
+A rolling hash over the hashes of neighbouring lines names every two of them, so
+each passage of two lines or more is found whole, wherever it stands and whatever
+surrounds it. Pairs that occur again are removed after their bytes have been
+compared; the first occurrence stays. As pairs overlap, a passage goes up to the
+last line that it shares, and a copy of a document goes with all its lines.
 """
 
 from __future__ import annotations
@@ -16,98 +17,126 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainrisk.llm.columns import document_columns
+from chainrisk.sinks.stored import stored
 from chainrisk.sources.tables import read_table
 
-WINDOW = 2  # lines that decide whether a chunk ends
-DIVISOR = 3  # a chunk ends after one in so many lines
-MIN_LINES = 2
-_BASE = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
+DOCS_AT_ONCE = 1000  # whose pairs are held in memory together
+_BASE = 0x9E3779B97F4A7C15F39CC0605CEDC835
+_SIZE = 1 << 128
+
+
+def _filled(lines: list[str]) -> list[int]:
+    """Where the lines that are not blank stand."""
+    return [i for i, line in enumerate(lines) if line.strip()]
 
 
 def cut_lines(text: str) -> list[list[str]]:
-    """The lines of a text in content-defined chunks."""
-    chunks: list[list[str]] = [[]]
+    """The lines of a text, each with the blank ones after it; the first also has those before it."""
     lines = text.split("\n")
-    hashes = [xxhash.xxh3_64_intdigest(line.encode()) for line in lines]
-    rolling, leaving = 0, pow(_BASE, WINDOW, 1 << 64)
-    for i, line in enumerate(lines):
-        chunks[-1].append(line)
-        old = hashes[i - WINDOW] if i >= WINDOW else 0
-        rolling = (rolling * _BASE + hashes[i] - old * leaving) & _MASK
-        if (rolling >> 32) % DIVISOR == 0:
-            chunks.append([])
-    return chunks if chunks[-1] else chunks[:-1]
+    starts = [0, *_filled(lines)[1:]]
+    return [lines[a:b] for a, b in zip(starts, [*starts[1:], len(lines)])]
 
 
-def _occurrences(docs: DataFrame, with_text: bool) -> DataFrame:
-    """A row for every chunk of enough lines: its document, place, digest and, if asked for, text."""
+def line_pairs(text: str) -> list[list[str]]:
+    """Every two neighbouring lines, with the blank ones between them. A single line stands alone."""
+    lines = text.split("\n")
+    filled = _filled(lines)
+    return [lines[a : b + 1] for a, b in zip(filled, filled[1:] or filled)]
+
+
+def pair_hashes(text: str) -> list[bytes]:
+    """A hash for each of :func:`line_pairs`, rolled over the hashes of the lines."""
+    lines = text.split("\n")
+    filled, sums = _filled(lines), [0]
+    for line in lines:
+        sums.append((sums[-1] * _BASE + xxhash.xxh3_128_intdigest(line.encode())) % _SIZE)
+    rolled = ((sums[b + 1] - sums[a] * pow(_BASE, b + 1 - a, _SIZE)) % _SIZE for a, b in zip(filled, filled[1:] or filled))
+    return [h.to_bytes(16) for h in rolled]
+
+
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """A row for every pair of lines: its document, place and hash."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple] = []
-            for doc_id, key, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "key", "text"))):
-                for place, chunk in enumerate(cut_lines(text or "")):
-                    if len(chunk) >= MIN_LINES and any(map(str.strip, chunk)):
-                        data = "\n".join(chunk)
-                        found.append((doc_id, key, place, xxhash.xxh3_128_digest(data.encode()), data))
-            columns = list(zip(*found)) or [()] * 5
-            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.string()))]
-            names = ["doc_id", "key", "place", "digest", "chunk"]
-            yield pa.RecordBatch.from_arrays(arrays[: 4 + with_text], names[: 4 + with_text])
+            for start in range(0, len(batch), DOCS_AT_ONCE):
+                part = batch.slice(start, DOCS_AT_ONCE)
+                hashes = [pair_hashes(text or "") for text in part.column("text").to_pylist()]
+                of = pa.array([i for i, found in enumerate(hashes) for _ in found], pa.int32())
+                places = pa.array([place for found in hashes for place in range(len(found))], pa.int32())
+                digests = pa.array([h for found in hashes for h in found], pa.binary())
+                columns = [part.column("doc_id").take(of), part.column("key").take(of), places, digests]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "place", "digest"])
 
-    schema = "doc_id long, key long, place int, digest binary" + ", chunk string" * with_text
-    return docs.select("doc_id", "key", "text").mapInArrow(rows, schema)
+    return docs.select("doc_id", "key", "text").mapInArrow(rows, "doc_id long, key long, place int, digest binary")
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The columns of ``documents`` without repeated chunks, with ``n_lines`` and ``n_removed_lines``.
+def _with_places(texts: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
+    """Add ``found``, the ``place`` and ``digest`` of each document's rows in ``pairs``."""
+    # No more than the lines of a document. Its id is compared apart, so that all joins use one exchange of the texts.
+    listed = pairs.groupBy(F.col("key").alias("of_key")).agg(F.collect_set(F.struct("doc_id", "place", "digest")).alias("of_key_found"))
+    own = F.filter("of_key_found", lambda x: x["doc_id"].eqNullSafe(F.col("doc_id")))
+    return texts.join(listed, F.col("key") == F.col("of_key"), how).select(*texts.columns, own.alias("found"))
 
-    The occurrence in the smallest ``doc_id`` stays, the first one within it. A
-    NULL text stays NULL and empty texts stay empty, with one line. Rows equal in
-    id and text are one document: both keep or lose the same lines. Other columns
-    are dropped. Chunks of equal digest but different bytes are left alone.
+
+def _differing(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The digests that pairs of different bytes share."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), DOCS_AT_ONCE):
+                part, digests, pairs = batch.slice(start, DOCS_AT_ONCE), [], []
+                for text, found in zip(part.column("text").to_pylist(), part.column("found").to_pylist()):
+                    lines = line_pairs(text)
+                    digests += [x["digest"] for x in found]
+                    pairs += ["\n".join(lines[x["place"]]) for x in found]
+                yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(pairs, pa.string())], ["digest", "pair"])
+
+    compared = _with_places(texts, repeated, "inner").mapInArrow(rows, "digest binary, pair string").groupBy("digest")
+    return compared.agg(F.min("pair").alias("low"), F.max("pair").alias("high")).where("low != high").select("digest")
+
+
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+    """The columns of ``documents`` without repeated passages, with ``n_lines`` and ``n_removed_lines``.
+
+    A passage has two lines or more, or is the only line of its document. The
+    occurrence in the smallest ``doc_id`` stays, the first one within it. Blank
+    lines go with the line before them. A NULL text stays NULL and empty texts
+    stay empty, with one line. Rows equal in id and text are one document: both
+    keep or lose the same lines. Other columns are dropped. Pairs of equal digest
+    but different bytes are left alone.
     """
     columns = document_columns(docs)
-    keyed = docs.select(*columns, F.xxhash64("doc_id", "text").alias("key"))
+    keyed = docs.select(*(c for c in columns if c != "n_chars"), F.xxhash64("doc_id", "text").alias("key"))
     at = F.struct(F.col("doc_id").isNotNull().alias("named"), "doc_id", "key", "place")
-    repeated = (
-        _occurrences(keyed, with_text=True)
-        .groupBy("digest")
-        .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.min("chunk").alias("low"), F.max("chunk").alias("high"))
-        .where("first != last and low = high")
-        .select("digest", "first")
-    )
-    removed = (
-        _occurrences(keyed, with_text=False)
-        .join(repeated, "digest")
-        .where(at != F.col("first"))
-        .groupBy("key", F.col("doc_id").alias("of"))
-        .agg(F.collect_set("place").alias("places"))  # at most one for each chunk of a document
-        .withColumnRenamed("key", "of_key")
-    )
-    same = (F.col("key") == F.col("of_key")) & F.col("doc_id").eqNullSafe(F.col("of"))
+    pairs = _occurrences(keyed)
+    several = pairs.groupBy("digest").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last")
+    repeated = stored(pairs.join(several.select("digest", "first"), "digest"), "repeated-lines")
+    texts = keyed.repartition("key")
+    # In a run of equal lines, the pair after the first one shares a line with it and is no repeat.
+    after_first = at > F.col("first").withField("place", F.col("first.place") + 1)
+    removed = repeated.where(after_first).join(_differing(texts, repeated), "digest", "left_anti")
 
     @F.arrow_udf("struct<text: string, n_lines: int, n_removed_lines: int>")
     def clean(texts: pa.Array, places: pa.Array) -> pa.Array:
         out = []
-        for text, gone in zip(texts.to_pylist(), places.to_pylist()):
+        for text, found in zip(texts.to_pylist(), places.to_pylist()):
             n = 0 if text is None else text.count("\n") + 1
-            if gone:
-                left = [x for i, chunk in enumerate(cut_lines(text)) if i not in gone for x in chunk]
+            if found:
+                gone = {line for place in found for line in (place, place + 1)}
+                left = [x for i, lines in enumerate(cut_lines(text)) if i not in gone for x in lines]
                 out.append({"text": "\n".join(left), "n_lines": n, "n_removed_lines": n - len(left)})
             else:
                 out.append({"text": text, "n_lines": n, "n_removed_lines": 0})
         return pa.array(out, pa.struct([("text", pa.string()), ("n_lines", pa.int32()), ("n_removed_lines", pa.int32())]))
 
-    cleaned = keyed.join(removed, same, "left").withColumn("clean", clean("text", "places"))
-    kept = [F.col("clean")["text"].alias(c) if c == "text" else F.col(c) for c in columns]
-    if "n_chars" in columns:
-        kept[columns.index("n_chars")] = F.length(F.col("clean")["text"]).cast("long").alias("n_chars")
+    cleaned = _with_places(texts, removed, "left").withColumn("clean", clean("text", "found.place"))
+    made = {"text": F.col("clean")["text"], "n_chars": F.length(F.col("clean")["text"]).cast("long")}
+    kept = [made.get(c, F.col(c)).alias(c) for c in columns]
     return cleaned.select(*kept, F.col("clean")["n_lines"].alias("n_lines"), F.col("clean")["n_removed_lines"].alias("n_removed_lines"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's text without the line passages that an earlier document has."""
-    cleaned = remove_repeated_lines(read_table(spark, tables, "documents"))
+    cleaned = remove_repeated_lines(read_table(spark, tables, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")

@@ -74,6 +74,22 @@ def test_repeated_passage_stays_in_the_first_document_only(spark):
     assert "\n".join(x for chunk in cut_lines(rows[0][1]) for x in chunk) == rows[0][1]
 
 
+def test_short_passages_go_from_the_middle_of_documents(spark):
+    own = lambda doc, part: [f"line {i} of part {part} in document {doc}" for i in range(3)]
+    shared = {n: [f"shared line {i} of {n}" for i in range(n)] for n in (1, 2, 3, 4, 5, 6, 12)}
+    rows = [(100 * n + doc, "\n".join([*own(n, doc), *lines, *own(-n, doc)])) for n, lines in shared.items() for doc in (1, 2)]
+    spaced, run = "\n\none\n \n\ntwo\n\n", "same\nsame\nsame"
+    rows += [(1, spaced), (2, spaced), (3, "alone"), (4, "alone\n"), (5, run), (6, run), (7, "x\none\n \n\ntwo\ny"), (8, "x\nalone\ny")]
+    got = {r["doc_id"]: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for n in shared:
+        assert got[100 * n + 1]["n_removed_lines"] == 0
+        left = [*own(n, 2), *(shared[n] if n == 1 else []), *own(-n, 2)]
+        assert got[100 * n + 2]["text"] == "\n".join(left)
+    texts = dict(rows)
+    assert {i: got[i]["text"] for i in range(1, 9)} == {**{i: texts[i] for i in (1, 3, 5, 8)}, 2: "", 4: "", 6: "", 7: "x\ny"}
+    assert all(got[i]["n_removed_lines"] == got[i]["n_lines"] for i in (2, 4, 6))
+
+
 def test_near_copies_share_the_smallest_id(spark):
     rows = _documents()
     docs = spark.createDataFrame(rows, SCHEMA)
