@@ -16,7 +16,7 @@ from chainrisk.llm.columns import document_columns, word_count
 from chainrisk.sinks.stored import stored
 from chainrisk.sources.tables import read_table
 
-MOST_BROADCAST_SOURCES = 100_000  # a row holds a name and five numbers; beyond this the join shuffles
+MOST_BROADCAST_SOURCES = 100_000  # a row holds a name, five numbers and the draws of fewer than 1 / LONG_SHARE documents; beyond this the join shuffles
 SLICES = 4096  # of each source's seeded order; the cut is looked for in one of them
 LONG_SHARE = 0.04  # a document with more of its source's words is long
 
@@ -79,13 +79,18 @@ def plan_mixture(measured: DataFrame, weights: DataFrame, share: float = 1.5, ma
     )
     targets = stored(targets, "mixture-targets")
 
-    # Long documents are drawn one by one; the others fill what these leave, up to a cut.
+    # Long documents are chosen one by one; the others fill what these leave, up to a cut.
     is_long = F.col("size") > F.col("long_size")
+    longs = _with_source(measured, targets).where(is_long)
+    longs = longs.groupBy(F.col("source").alias("of"), "draw").agg(F.sum("size").alias("size"))
+    longs = longs.groupBy("of").agg(F.sort_array(F.collect_list(F.struct("draw", "size"))).alias("longs"))
+    targets = targets.join(longs, F.col("source").eqNullSafe(F.col("of")), "left")
+    targets = stored(targets.withColumn("long_draws", _chosen_longs()).drop("of", "longs"), "mixture-long-documents")
     place = F.shiftright("draw", 64 - SLICES.bit_length() + 1)
     drawn = _with_source(measured, targets).withColumns({"is_long": is_long, "slice": place})
     slices = drawn.groupBy("source", "slice").agg(
         F.sum(F.when(~is_long, F.col("size")).otherwise(0)).alias("n"),
-        F.sum(F.when(is_long & _drawn(), F.col("size")).otherwise(0)).alias("n_long"),
+        F.sum(F.when(is_long & _chosen(), F.col("size")).otherwise(0)).alias("n_long"),
         F.first(F.col("part") * size).alias("extra"),
     )
     every = Window.partitionBy("source")
@@ -119,14 +124,35 @@ def plan_mixture(measured: DataFrame, weights: DataFrame, share: float = 1.5, ma
     return targets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
 
-def _drawn() -> Column:
-    """Whether a long document falls into the fraction of its source."""
-    return F.col("draw") / F.lit(2.0**64) + 0.5 < F.col("part")
+def _chosen_longs() -> Column:
+    """The draws of the long documents that a source takes once more.
+
+    Each is drawn by its source's fraction. In seeded order, a drawn one is taken
+    if that brings the sum nearer to the words wanted, and one that was not drawn
+    if it still does so when all shorter documents are taken.
+    """
+    longs = F.coalesce("longs", F.array().cast("array<struct<draw: long, size: long>>"))
+    wanted = F.col("part") * F.col("source_size")
+    shorter = F.col("source_size") - F.aggregate(longs, F.lit(0).cast("long"), lambda n, x: n + x["size"])
+
+    def add(taken: Column, x: Column) -> Column:
+        drawn = x["draw"] / F.lit(2.0**64) + 0.5 < F.col("part")
+        others = taken["n"] + F.when(drawn, 0).otherwise(shorter)
+        more = F.struct((taken["n"] + x["size"]).alias("n"), F.concat(taken["draws"], F.array(x["draw"])).alias("draws"))
+        return F.when(others + x["size"] / 2 < wanted, more).otherwise(taken)
+
+    none = F.struct(F.lit(0).cast("long").alias("n"), F.array().cast("array<long>").alias("draws"))
+    return F.aggregate(longs, none, add, lambda taken: taken["draws"])
+
+
+def _chosen() -> Column:
+    """Whether a long document is taken once more."""
+    return F.array_contains("long_draws", F.col("draw"))
 
 
 def _times() -> Column:
     """How often a document is taken."""
-    extra = F.when(F.col("size") > F.col("long_size"), _drawn()).otherwise(F.col("draw") <= F.col("cut"))
+    extra = F.when(F.col("size") > F.col("long_size"), _chosen()).otherwise(F.col("draw") <= F.col("cut"))
     return F.col("whole") + F.coalesce(extra, F.lit(False)).cast("int")
 
 

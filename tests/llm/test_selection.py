@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from chainrisk.llm.mixing import fill_targets, measure, mix_documents, plan_mixture
+from chainrisk.llm.mixing import fill_targets, measure, mix_documents, plan_mixture, repeating_weights
 from chainrisk.llm.nearest import _usable, build_index, nearest
 from chainrisk.llm.quality_classifier import score_documents, train_network
 from chainrisk.llm.quality_rules import judge_documents
@@ -72,6 +72,20 @@ def test_mix_comes_near_its_targets(spark):
     assert mix_documents(docs.limit(0)).count() == 0
 
 
+def test_sources_of_few_documents_come_near_their_targets(spark):
+    rows = [(100 * s + i, "w " * 50, f"s{s:02}") for s in range(12) for i in range(20)]
+    rows += [(5000 + i, "w " * (900 if i < 3 else 10), "t") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    measured = measure(docs, 17)
+    plan = {r["source"]: r for r in plan_mixture(measured, repeating_weights(measured)).collect()}
+    assert sum(0.1 < r["part"] < 0.9 for r in plan.values()) > 3
+    taken = Counter()
+    for r in mix_documents(docs).collect():
+        taken[r["source"]] += len(r["text"].split())
+    for source, r in plan.items():
+        assert abs(taken[source] - r["target"]) <= (450 if source == "t" else 25) + 1e-6
+
+
 def test_nearest_vectors_with_ties_and_odd_rows(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(20, 16))
