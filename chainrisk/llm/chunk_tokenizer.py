@@ -8,6 +8,7 @@ between batches, up to a bound, and only new ones go to the library.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
@@ -17,14 +18,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-# What the tokenizer's split pattern takes as white space.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_CUT = re.compile(f"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
+from chainrisk.llm.word_chunks import SPACE, Chunks, split_chunks
 
-# A word of Latin letters, and the ASCII marks right after it; an apostrophe can begin an ending such as 's.
+_CUT = re.compile(f"(?<=[^{SPACE}]) (?=[^{SPACE}])")
+
+# A word of Latin letters, or ASCII marks; an apostrophe can begin an ending such as 's.
 _LATIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]")
-_WORD = re.compile(f"( ?{_LATIN.pattern}+)([!-&(-/:-@\\[-`{{-~]*)")
+_PLAIN = re.compile(f" ?{_LATIN.pattern}+|[!-&(-/:-@\\[-`{{-~]+")
 
 SECTION_CHARS = 1 << 20  # longer texts are cut into sections
 KEPT_CHUNKS = 1_000_000  # encodings held by a worker before it starts anew
@@ -62,25 +62,20 @@ class ChunkTokenizer:
         self._alphabet = {
             ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0x250)) if c == " " or _LATIN.match(c)
         }
-        self._ids: dict[str, bytes] = {}
-        self._counts: dict[str, int] = {}
+        self._ids: dict[bytes, bytes] = {}
+        self._counts: dict[bytes, int] = {}
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_new(self, chunks: list[str]) -> Iterator[tuple[str, list[int]]]:
-        """Each chunk and its ids."""
-        found = list(map(_WORD.fullmatch, chunks))
-        # A plain word, and the marks after it, are what the split pattern finds: the model takes them as they are.
-        plain = [m for m in found if m]
-        words = "\n".join([m[1] for m in plain]).translate(self._alphabet).split("\n")
+        """Each chunk and its ids, in any order."""
+        # A plain word, or marks alone, are what the split pattern finds: the model takes them as they are.
+        plain = list(filter(_PLAIN.fullmatch, chunks))
         tokenize = self._model.tokenize
-        for m, word in zip(plain, words):
-            ids = [t.id for t in tokenize(word)]
-            if m[2]:
-                ids += [t.id for t in tokenize(m[2])]
-            yield m[0], ids
-        rest = [c for c, m in zip(chunks, found) if not m]
+        for chunk, word in zip(plain, "\n".join(plain).translate(self._alphabet).split("\n")):
+            yield chunk, [t.id for t in tokenize(word)]
+        rest = list(itertools.filterfalse(_PLAIN.fullmatch, chunks))
         yield from zip(rest, self._whole(rest))
 
     def _sections(self, text: str) -> Iterator[str]:
@@ -90,31 +85,43 @@ class ChunkTokenizer:
             at = cut.start()
         yield text[at:]
 
-    def _split(self, text: str) -> list[str] | str:
-        """The chunks of a section, or the section where it must stay whole."""
-        return _CHUNK.findall(text) if self._cuts and not any(s in text for s in self._special) else text
-
-    def _each(self, texts: list[str], known: dict, keep: Callable, join: Callable) -> Iterator[list]:
-        """For each text, what ``join`` makes of every section's chunks, each as ``keep`` left its ids in ``known``."""
+    def _look_up(self, texts: list[str], known: dict, keep: Callable) -> tuple[Chunks, list]:
+        """The chunks of the texts, and what ``keep`` left of each distinct one's ids in ``known``."""
         if len(known) > KEPT_CHUNKS:
             known.clear()
-        split = [list(map(self._split, self._sections(text))) for text in texts]
-        new = set().union(*(part for parts in split for part in parts if isinstance(part, list)))
-        known.update((chunk, keep(ids)) for chunk, ids in self._encode_new(list(new.difference(known))))
-        for parts in split:
-            yield [
-                keep(self._whole([part])[0]) if isinstance(part, str) else join(map(known.__getitem__, part))
-                for part in parts
-            ]
+        chunks = split_chunks(texts)
+        new = [word.decode() for word in chunks.words if word not in known]
+        known.update((chunk.encode(), keep(ids)) for chunk, ids in self._encode_new(new))
+        return chunks, list(map(known.__getitem__, chunks.words))
+
+    def _by_section(self, texts: list[str], encode: Callable, whole: Callable) -> Iterator[list]:
+        """For each text, the results of its sections: of ``encode`` for all that may be cut, else of ``whole``."""
+        sections = [list(self._sections(text)) for text in texts]
+        flat = [section for parts in sections for section in parts]
+        cut = [self._cuts and not any(s in section for s in self._special) for section in flat]
+        found = iter(encode([section for section, c in zip(flat, cut) if c]))
+        results = (next(found) if c else whole(self._whole([section])[0]) for section, c in zip(flat, cut))
+        for parts in sections:
+            yield list(itertools.islice(results, len(parts)))
 
     def count(self, texts: list[str]) -> list[int]:
         """The number of tokens of each text."""
-        return list(map(sum, self._each(texts, self._counts, len, sum)))
+
+        def counts(sections: list[str]) -> list[int]:
+            chunks, lengths = self._look_up(sections, self._counts, len)
+            return chunks.sums(lengths).tolist()
+
+        return list(map(sum, self._by_section(texts, counts, len)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers."""
-        pack = lambda ids: array("I", ids).tobytes()
-        return [np.frombuffer(b"".join(parts), "<u4") for parts in self._each(texts, self._ids, pack, b"".join)]
+
+        def ids(sections: list[str]) -> list[np.ndarray]:
+            chunks, packed = self._look_up(sections, self._ids, lambda found: array("I", found).tobytes())
+            return chunks.joined(packed)
+
+        parts = self._by_section(texts, ids, lambda found: np.array(found, "<u4"))
+        return [p[0] if len(p) == 1 else np.concatenate(p) for p in parts]
 
 
 @functools.lru_cache(maxsize=2)

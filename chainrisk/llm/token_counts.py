@@ -27,7 +27,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(tokenizer_file)
         for batch in batches:
-            counts = [n for group in by_bytes(batch) for n in tokenizer.count(group)]
+            counts = [n for group in by_bytes(batch, 1 << 22) for n in tokenizer.count(group)]
             yield pa.array(counts, pa.int64())
 
     return docs.withColumns(

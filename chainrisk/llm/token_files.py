@@ -31,8 +31,11 @@ BLOCK_SCHEMA = (
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
     """Ids as consecutive big-endian fields of ``bits`` bits."""
-    fields = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)[:, 32 - bits :]
-    return np.packbits(fields).tobytes()
+    width = -(-bits // 8)  # bytes that can hold an id
+    octets = np.ascontiguousarray(ids.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 4 - width :])
+    if bits == 8 * width:
+        return octets.tobytes()
+    return np.packbits(np.unpackbits(octets, axis=1)[:, 8 * width - bits :]).tobytes()
 
 
 def unpack_ids(data: bytes, bits: int, start: int, stop: int) -> np.ndarray:
@@ -67,7 +70,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         types = [pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
         for batch in batches:
             doc_ids = iter(batch.column("doc_id").to_pylist())
-            for group in by_bytes(batch.column("text")):
+            for group in by_bytes(batch.column("text"), 1 << 22):
                 for ids in tokenizer.encode(group):
                     names.append(next(doc_ids))
                     lengths.append(len(ids) + 1)
