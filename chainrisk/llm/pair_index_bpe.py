@@ -28,8 +28,8 @@ from chainrisk.llm.chunk_tokenizer import by_bytes
 from chainrisk.llm.word_chunks import split_chunks
 from chainrisk.sources.tables import read_table
 
-GROUP_CHARS = 1 << 23  # texts encoded together
-KEPT_WORDS = 1_000_000  # encodings held by a worker before it starts anew
+GROUP_CHARS = 1 << 22  # texts encoded together
+KEPT_WORDS = 400_000  # encodings held by a worker before it starts anew
 
 
 def byte_characters() -> dict[str, int]:
@@ -234,8 +234,9 @@ def ids_digest(token_ids: Column) -> Column:
     """Lower-case hex SHA-256 of the ids as little-endian unsigned 32-bit integers."""
 
     @F.arrow_udf("string")
-    def digest(batch: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.tobytes()).hexdigest() for ids in _id_lists(batch)], pa.string())
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([hashlib.sha256(ids.tobytes()).hexdigest() for ids in _id_lists(batch)], pa.string())
 
     return digest(token_ids)
 
