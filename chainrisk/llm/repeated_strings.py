@@ -21,7 +21,7 @@ from chainrisk.sinks.stored import stored
 from chainrisk.sources.tables import read_table
 
 GRAM = 16  # bytes; a power of two
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 22
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -220,7 +220,7 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         {"owner": F.coalesce("doc_id", unnamed), "tag": F.hash("text")}
     )
     # Of equal texts only the first is searched; all of the others goes.
-    small = stored(owned.select("owner", "tag", F.md5("text").alias("digest"), F.octet_length("text").alias("size")), "texts")
+    small = stored(owned.select("owner", "tag", F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("size")), "texts")
     firsts = small.groupBy("digest").agg(F.min(F.struct("owner", "tag")).alias("first"))
     copies = small.join(firsts, "digest").where(f"owner > first.owner and size >= {length}")
     copies = copies.select("owner", "tag", F.lit(0).alias("start"), F.col("size").alias("end"))
@@ -236,6 +236,10 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             for at, data, ends in _groups(batch):
                 if len(data) >= length:
                     gram, which, _, _ = _stretches(data, ends, length)
+                    each = np.lexsort((gram, which))
+                    gram, which = gram[each], which[each]
+                    new = np.append(True, (gram[1:] != gram[:-1]) | (which[1:] != which[:-1]))  # once for each text
+                    gram, which = gram[new], which[new]
                     yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(owners[at + which])], ["gram", "owner"])
 
     each = Window.partitionBy("gram")
