@@ -65,6 +65,13 @@ def newest_predictions(predictions: DataFrame) -> DataFrame:
     return pick_one_per_key(canonical_predictions(predictions), ["address"], order, ["prediction"])
 
 
+def risky_addresses(predictions: DataFrame) -> DataFrame:
+    """Lower-case addresses, well formed or not, whose newest prediction is '0'."""
+    keyed = predictions.where(F.col("address").isNotNull()).withColumn("address", F.lower("address"))
+    order = [*newest_first(parse_wall_clock("timestamp")), *ascending(F.col("prediction"))]
+    return pick_one_per_key(keyed, ["address"], order, ["prediction"]).where("prediction = '0'").select("address")
+
+
 def scored_addresses(predictions: DataFrame) -> DataFrame:
     """Distinct canonical addresses with any prediction record, NULL predictions included."""
     return canonical_predictions(predictions).select("address").distinct()
