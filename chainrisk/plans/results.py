@@ -22,7 +22,8 @@ from chainrisk.functions.maps import is_digit_text
 from chainrisk.functions.times import parse_wall_clock, utc_date
 from chainrisk.functions.verdicts import verdict, verdict_or_other
 from chainrisk.operators.rows import ascending, descending, newest_first, pick_one_per_key, spread_nulls
-from chainrisk.sinks.snapshots import latest_version, mark_complete, next_version_path
+from chainrisk.session import run_dir
+from chainrisk.sinks.keyed_index import KeyedIndex
 from chainrisk.sources.tables import read_table
 
 WATCHLIST_SIZE = 20
@@ -161,6 +162,13 @@ def answers(requests: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
+def indexed_verdict(spark: SparkSession, index_root: str, address: str) -> DataFrame:
+    """The verdict of one address as typed, from the one bucket of the keyed index that can hold it."""
+    asked = spark.createDataFrame([(address, address)], "request_id string, address string")
+    (canonical,) = asked.select(canonical_address("address")).first()
+    return answers(asked, KeyedIndex(spark, index_root).read_key(canonical or "")).withColumnRenamed("request_id", "reference_id")
+
+
 def contract_verdict_lookup(spark: SparkSession, tables: str, address: str | None = None) -> DataFrame:
     """The newest verdict of one address as typed; by default of the one scored most often. Always one row."""
     log = canonical_predictions(read_table(spark, tables, "prediction_log"))
@@ -296,41 +304,32 @@ def risky_contract_watchlist(spark: SparkSession, tables: str, k: int = WATCHLIS
     )
 
 
-def merge_newest(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert: each canonical address keeps the newest of its snapshot and batch records."""
-    return newest_per_address(snapshot.unionByName(batch)).select("address", *PREDICTION_COLUMNS)
-
-
 def _index_parts(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     predictions = read_table(spark, tables, "prediction_log").select("address", *PREDICTION_COLUMNS)
     before = parse_wall_clock("timestamp") < parse_wall_clock(F.lit(SNAPSHOT_CUTOFF))
-    snapshot = newest_per_address(predictions.where(F.coalesce(before, F.lit(False)))).select(
-        "address", *PREDICTION_COLUMNS
-    )
-    batch = predictions.where(~F.coalesce(before, F.lit(False)))
-    return snapshot, batch
+    older = F.coalesce(before, F.lit(False))
+    return predictions.where(older), predictions.where(~older)
 
 
-def upsert_prediction_index(spark: SparkSession, tables: str) -> DataFrame:
-    """The keyed index after merging newer records into the snapshot of older ones."""
-    snapshot, batch = _index_parts(spark, tables)
-    return merge_newest(snapshot, batch)
+def update_prediction_index(spark: SparkSession, index_root: str, batch: DataFrame) -> int:
+    """Merge ``batch`` into the keyed index under ``index_root``; returns the new version's number.
 
+    Each canonical address keeps its newest record. Only the buckets that the batch
+    falls in are written anew, and merging the same batch again changes no row, so
+    it may be retried, and batch jobs and streams may write to one index in turn.
+    """
+    records = canonical_predictions(batch).select("address", *PREDICTION_COLUMNS)
+    newest = lambda rows: newest_per_address(rows).select("address", *PREDICTION_COLUMNS)
+    return KeyedIndex(spark, index_root).merge(records, newest)
 
-def run_upsert_prediction_index(spark: SparkSession, index_root: str, batch: DataFrame) -> str:
-    """Merge ``batch`` into the newest index version and write the result as a new version.
 
-    The version being read is never overwritten; readers switch to the new
-    version only once it is complete.
-    """
-    current = latest_version(spark, index_root)
-    merged = merge_newest(spark.read.parquet(current), batch) if current else newest_per_address(batch).select(
-        "address", *PREDICTION_COLUMNS
-    )
-    path = next_version_path(spark, index_root)
-    merged.write.parquet(path)
-    mark_complete(spark, path)
-    return path
+def upsert_prediction_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Write an index of the older records, merge the newer ones into it, and return the version this gives."""
+    snapshot, batch = _index_parts(spark, tables)
+    root = run_dir(spark, "upsert_prediction_index")
+    for records in (snapshot, batch):
+        update_prediction_index(spark, root, records)
+    return KeyedIndex(spark, root).read()
 
 
 # -- DuckDB statements stating the exact results above (used by the tests) ------------------

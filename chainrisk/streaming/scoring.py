@@ -10,18 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chainrisk.operators.model import load_model
-from chainrisk.operators.rows import pick_one_per_key
 from chainrisk.plans.messages import decode_records, with_rejection_reason
-from chainrisk.plans.results import PREDICTION_COLUMNS, newest_record_order
+from chainrisk.plans.results import update_prediction_index
 from chainrisk.plans.risk import run_train_risk_model, score_messages
 from chainrisk.session import run_dir
-from chainrisk.sinks.snapshots import (
-    batch_path,
-    latest_version,
-    mark_complete,
-    next_version_path,
-    write_batch,
-)
+from chainrisk.sinks.snapshots import batch_path, write_batch
 from chainrisk.sources.tables import table_path
 from chainrisk.sources.topic import read_topic_stream
 
@@ -31,24 +24,6 @@ LOG_COLUMNS: tuple[str, ...] = (
 )
 
 
-def upsert_index(spark: SparkSession, index_root: str, records: DataFrame) -> str:
-    """Write the next index version: the newest one with ``records`` merged in.
-
-    The index is keyed by lower-cased address and keeps each address's newest
-    record. Merging the same records again changes nothing, so a batch may be
-    retried, and batch jobs and streams may write to the same index in turn.
-    """
-    keyed = records.select(F.lower("address").alias("address"), *PREDICTION_COLUMNS)
-    previous = latest_version(spark, index_root)
-    if previous is not None:
-        keyed = spark.read.parquet(previous).select("address", *PREDICTION_COLUMNS).unionByName(keyed)
-    merged = pick_one_per_key(keyed, ["address"], newest_record_order(), PREDICTION_COLUMNS)
-    path = next_version_path(spark, index_root)
-    merged.write.parquet(path)
-    mark_complete(spark, path)
-    return path
-
-
 def fan_out(
     pipeline: PipelineModel, log_root: str, index_root: str, rejects_root: str
 ) -> Callable[[DataFrame, int], None]:
@@ -72,7 +47,7 @@ def fan_out(
             scored = score_messages(decoded.where(F.col("reason").isNull()), pipeline).select(*LOG_COLUMNS)
             write_batch(scored, log_root, batch_id)
             logged = spark.read.parquet(batch_path(log_root, batch_id))
-            upsert_index(spark, index_root, logged)
+            update_prediction_index(spark, index_root, logged)
         finally:
             decoded.unpersist()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from chainrisk.plans import discovery, extraction, messages, results
 from chainrisk.functions.messages import decode_value
 from chainrisk.sinks.files import write_address_set
-from chainrisk.sinks.snapshots import list_versions
+from chainrisk.sinks.keyed_index import KeyedIndex
 from chainrisk.sources.documents import read_address_set
 from chainrisk.sources.tables import read_table
 
@@ -41,10 +41,13 @@ def test_extraction_stages(spark, sf001, scratch):
 def test_index_versions_are_never_overwritten(spark, sf001, scratch):
     log = read_table(spark, sf001, "prediction_log")
     older = log.where(F.col("timestamp") < "2023-12-01")
-    first = results.run_upsert_prediction_index(spark, f"{scratch}/index", older)
-    second = results.run_upsert_prediction_index(spark, f"{scratch}/index", log.exceptAll(older))
-    assert list_versions(spark, f"{scratch}/index") == [first, second]
-    assert same(spark.read.parquet(second), results.upsert_prediction_index(spark, sf001))
+    first = results.update_prediction_index(spark, f"{scratch}/index", older)
+    before = KeyedIndex(spark, f"{scratch}/index").read(first)
+    kept = before.collect()
+    second = results.update_prediction_index(spark, f"{scratch}/index", log.exceptAll(older))
+    assert KeyedIndex(spark, f"{scratch}/index").versions() == [first, second]
+    assert before.collect() == kept
+    assert same(KeyedIndex(spark, f"{scratch}/index").read(), results.upsert_prediction_index(spark, sf001))
 
 
 def test_rejects_and_requests_outputs(spark, odd, scratch):

@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from chainrisk.functions.messages import decode_value
 from chainrisk.operators.enrich import build_messages
-from chainrisk.plans.results import PREDICTION_COLUMNS, run_upsert_prediction_index
 from chainrisk.session import shared_dir
-from chainrisk.sinks.snapshots import latest_version
-from chainrisk.streaming.scoring import upsert_index
 
 
 def test_messages_keep_history_of_high_blocks(spark):
@@ -43,24 +40,6 @@ def test_only_a_single_json_object_decodes(spark, value, address):
     assert (row["m"]["address"] if row["m"] else None) == address
 
 
-def _record(spark, prediction, day):
-    values = {"prediction": prediction, "timestamp": f"2024-01-0{day} 00:00:00.000000", "TxList": ["1"]}
-    values |= {"supply": "0", "num_transactions": 1, "num_internal_transactions": 0}
-    types = {"TxList": "array<string>", "num_transactions": "int", "num_internal_transactions": "int"}
-    schema = "address string, " + ", ".join(f"{c} {types.get(c, 'string')}" for c in PREDICTION_COLUMNS)
-    return spark.createDataFrame([("0x" + "a" * 40, *(values[c] for c in PREDICTION_COLUMNS))], schema)
-
-
-def test_batch_and_stream_updates_of_one_index_stay_visible(spark, scratch):
-    root = f"{scratch}/index"
-    upsert_index(spark, root, _record(spark, "0", 1))
-    run_upsert_prediction_index(spark, root, _record(spark, "1", 2))
-    upsert_index(spark, root, _record(spark, "0", 3))
-    upsert_index(spark, root, _record(spark, "0", 3))  # the same batch once more
-    (row,) = spark.read.parquet(latest_version(spark, root)).collect()
-    assert (row["prediction"], row["timestamp"][:10]) == ("0", "2024-01-03")
-
-
 def test_sketch_keeps_small_groups_within_the_bound(spark):
     groups = spark.range(20_000 * 39).select((F.col("id") % 20_000).alias("g"), F.xxhash64("id").cast("string").alias("v"))
     counts = groups.groupBy("g").agg(F.hll_sketch_estimate(F.hll_sketch_agg("v", 14)).alias("n"))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from chainrisk.functions.addresses import canonical_address
 from chainrisk.operators.model import save_model, fit_risk_model
 from chainrisk.plans import messages
 from chainrisk.plans.messages import decode_records
 from chainrisk.plans.risk import score_messages, training_rows
-from chainrisk.sinks.snapshots import latest_version, write_batch
+from chainrisk.sinks.keyed_index import KeyedIndex
+from chainrisk.sinks.snapshots import write_batch
 from chainrisk.sources.tables import read_table
 from chainrisk.sources.topic import read_topic_stream
 from chainrisk.streaming import archive, monitoring, scoring
@@ -53,8 +55,8 @@ def test_score_stream_sinks(spark, sf001, scratch):
     log = scoring.read_prediction_log(spark, f"{scratch}/log")
     batch = score_messages(decode_records(read_table(spark, sf001, "contract_messages")), model.pipeline)
     assert same(log, batch.select(*scoring.LOG_COLUMNS))
-    index = spark.read.parquet(latest_version(spark, f"{scratch}/index"))
-    assert index.count() == log.select(F.lower("address")).distinct().count()
+    index = KeyedIndex(spark, f"{scratch}/index").read()
+    assert index.count() == log.select(canonical_address("address").alias("a")).where("a IS NOT NULL").distinct().count()
     rejected = spark.read.parquet(f"{scratch}/rejects").select("partition", "offset")
     want = messages.quarantine_bad_messages(spark, sf001).select("partition", "offset")
     assert same(rejected, want)
