@@ -19,11 +19,11 @@ from chainrisk.operators.rows import descending, pick_one_per_key
 
 def lookups_by_address(lookups: DataFrame) -> DataFrame:
     """One lookup per lower-cased address, the most recently fetched when spellings repeat."""
-    keyed = lookups.withColumn("address", F.lower("address"))
+    keyed = lookups.withColumn("spelling", F.col("address")).withColumn("address", F.lower("address"))
     return pick_one_per_key(
         keyed,
         ["address"],
-        descending(F.unix_micros("fetched_at")),
+        [*descending(F.unix_micros("fetched_at")), F.col("spelling")],
         ["bytecode", "supply_status", "supply_result"],
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from chainrisk.sources.tables import read_table
 
 
 def score_requested(spark: SparkSession, tables: str, model_version: str, topic: str, log: str) -> DataFrame:
-    """Publish a message for each requested address without a prediction, score it, and append it to ``log``.
+    """Publish a message for each requested address without a prediction, score it, and add it to ``log`` in a folder of its own.
 
     Returns the new prediction records. Contracts without valid code get none.
     """
@@ -25,8 +27,9 @@ def score_requested(spark: SparkSession, tables: str, model_version: str, topic:
     unread = {"partition": F.lit(None).cast("int"), "offset": F.lit(None).cast("long")}
     scored = score_messages(messages.withColumns(unread), load_model(spark, model_version))
     records = scored.select("address", *PREDICTION_COLUMNS)
-    records.write.mode("append").parquet(log)
-    return spark.read.schema(records.schema).parquet(log)
+    run = f"{log.rstrip('/')}/run={uuid.uuid4().hex}"
+    records.write.parquet(run)
+    return spark.read.schema(records.schema).parquet(run)
 
 
 def answer_score_requests(spark: SparkSession, tables: str) -> DataFrame:

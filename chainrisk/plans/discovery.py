@@ -9,6 +9,8 @@ creation and the on-demand scoring of user requests.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,9 +67,13 @@ def run_publish(messages: DataFrame, path: str | None = None, fmt: str = "text",
 
 
 def published(messages: DataFrame, path: str) -> DataFrame:
-    """Publish ``messages`` under ``path`` and return what was published, read back from there."""
-    run_publish(messages, path)
-    values = messages.sparkSession.read.text(path)
+    """Publish ``messages`` to a folder of their own under ``path`` and return them, read back from there.
+
+    What earlier runs published under ``path`` stays, and is not returned again.
+    """
+    run = f"{path.rstrip('/')}/run={uuid.uuid4().hex}"
+    run_publish(messages, run)
+    values = messages.sparkSession.read.text(run)
     return values.select(F.from_json("value", MESSAGE_SCHEMA).alias("m")).select("m.*")
 
 
