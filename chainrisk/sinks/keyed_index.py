@@ -1,51 +1,20 @@
 """A table with one row per key that is updated in part.
 
-Rows lie in buckets by a hash of their key. A version is one small file that names
-the folder of each bucket. An update writes only the buckets that its records fall
-in, to new folders, and then the next version's file. Readers see the old version
-until that file exists. Of two writers that take the same number, the second one
-finds it taken and merges its records into the first one's version.
-
-Folders of older versions stay, so readers that began with them can finish.
+Rows lie in buckets by a hash of their key. An update writes only the buckets that
+its records fall in, as the next version of the table. Of two writers at the same
+time, the second one merges its records into the first one's version.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainrisk.sinks.snapshots import file_system
-
-
-def create_once(spark: SparkSession, path: str, text: str) -> bool:
-    """Write a small file, unless one of that name exists; returns whether it was written.
-
-    It appears whole, by a rename that refuses to replace a file.
-    """
-    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
-    fs, target = file_system(spark, path)
-    target = fs.makeQualified(target)
-    draft = jvm.org.apache.hadoop.fs.Path(f"{target}.{uuid.uuid4().hex}")
-    out = fs.create(draft, False)
-    out.write(bytearray(text.encode()))
-    out.close()
-    keep_existing = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    keep_existing[0] = getattr(jvm.org.apache.hadoop.fs.Options.Rename, "NONE")
-    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    try:
-        files.rename(draft, target, keep_existing)
-    except Py4JJavaError as error:
-        fs.delete(draft, False)
-        if "FileAlreadyExistsException" not in str(error.java_exception):
-            raise
-        return False
-    return True
+from chainrisk.sinks.versions import Versions
 
 
 class KeyedIndex:
@@ -53,23 +22,10 @@ class KeyedIndex:
 
     def __init__(self, spark: SparkSession, root: str, key: str = "address", buckets: int = 64):
         self._spark, self._root, self._key, self._buckets = spark, root.rstrip("/"), key, buckets
+        self._versions = Versions(spark, root)
 
     def versions(self) -> list[int]:
-        fs, folder = file_system(self._spark, f"{self._root}/versions")
-        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-        return sorted(int(name) for name in names if name.isdigit())
-
-    def _version(self, number: int) -> dict:
-        fs, path = file_system(self._spark, f"{self._root}/versions/{number:012d}")
-        stream = fs.open(path)
-        try:
-            return json.loads(self._spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
-
-    def _newest(self) -> tuple[int, dict | None]:
-        numbers = self.versions()
-        return (numbers[-1], self._version(numbers[-1])) if numbers else (0, None)
+        return self._versions.numbers()
 
     def _bucket(self, key: Column, version: dict | None) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(version["buckets"] if version else self._buckets)).cast("int")
@@ -81,14 +37,14 @@ class KeyedIndex:
 
     def read(self, number: int | None = None) -> DataFrame:
         """All rows of a version, the newest unless ``number`` is given."""
-        version = self._newest()[1] if number is None else self._version(number)
+        version = self._versions.newest()[1] if number is None else self._versions.read(number)
         if version is None:
             raise FileNotFoundError(f"no index under {self._root}")
         return self._rows(version, list(version["folders"]))
 
     def read_key(self, value: str) -> DataFrame:
         """The row of one key, from its bucket alone."""
-        version = self._newest()[1]
+        version = self._versions.newest()[1]
         if version is None:
             raise FileNotFoundError(f"no index under {self._root}")
         bucket = self._spark.range(1).select(self._bucket(F.lit(value), version)).first()[0]
@@ -102,7 +58,7 @@ class KeyedIndex:
         """
         records = records.where(F.col(self._key).isNotNull())
         while True:
-            number, version = self._newest()
+            number, version = self._versions.newest()
             bucket = self._bucket(F.col(self._key), version)
             touched = [str(row[0]) for row in records.select(bucket).distinct().collect()]
             if not touched:
@@ -117,5 +73,5 @@ class KeyedIndex:
                 "schema": merged.schema.jsonValue(),
                 "folders": (version["folders"] if version else {}) | written,
             }
-            if create_once(self._spark, f"{self._root}/versions/{number + 1:012d}", json.dumps(following)):
+            if self._versions.add(number + 1, following):
                 return number + 1

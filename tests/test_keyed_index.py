@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from chainrisk.plans.results import PREDICTION_COLUMNS, contract_verdict_lookup, indexed_verdict, update_prediction_index
-from chainrisk.sinks.keyed_index import KeyedIndex, create_once
+from chainrisk.sinks.keyed_index import KeyedIndex
+from chainrisk.sinks.versions import create_once
 from chainrisk.sources.tables import read_table
 
 
