@@ -54,6 +54,16 @@ def fan_out(
     return write
 
 
+def without_redelivered(stream: DataFrame, within: str) -> DataFrame:
+    """Each distinct message value once, if its copies come within ``within`` of broker time (as ``"7 days"``).
+
+    Spark keeps the digests of that time in its state store, also between runs.
+    Records that come later than that after newer ones are dropped.
+    """
+    digests = stream.withColumn("value_digest", F.unhex(F.sha2("value", 256))).withWatermark("timestamp", within)
+    return digests.dropDuplicatesWithinWatermark(["value_digest"]).drop("value_digest")
+
+
 def score_stream(
     spark: SparkSession,
     stream: DataFrame,
@@ -63,9 +73,16 @@ def score_stream(
     rejects_root: str,
     checkpoint: str,
     trigger: dict | None = None,
+    redelivered_within: str | None = None,
 ) -> StreamingQuery:
-    """Score the topic with the newest model version at start; it stays pinned while running."""
+    """Score the topic with the newest model version at start; it stays pinned while running.
+
+    With ``redelivered_within``, a message that is delivered again within that time
+    is scored once (see :func:`without_redelivered`).
+    """
     pipeline = load_model(spark, model_root)
+    if redelivered_within:
+        stream = without_redelivered(stream, redelivered_within)
     writer = (
         stream.writeStream.foreachBatch(fan_out(pipeline, log_root, index_root, rejects_root))
         .option("checkpointLocation", checkpoint)

@@ -62,6 +62,20 @@ def test_score_stream_sinks(spark, sf001, scratch):
     assert same(rejected, want)
 
 
+def test_a_redelivered_message_is_scored_once_also_after_a_restart(spark, sf001, scratch):
+    save_model(spark, fit_risk_model(training_rows(spark, sf001)), f"{scratch}/models")
+    records = read_table(spark, sf001, "contract_messages")
+    args = (f"{scratch}/models", f"{scratch}/log", f"{scratch}/index", f"{scratch}/rejects", f"{scratch}/ck")
+    for again in (0, 100_000):  # the same values come once more, under other offsets
+        records.withColumn("offset", F.col("offset") + again).write.mode("append").parquet(f"{scratch}/topic")
+        source = read_topic_stream(spark, f"{scratch}/topic")
+        scoring.score_stream(spark, source, *args, redelivered_within="400 days").awaitTermination()
+    log = scoring.read_prediction_log(spark, f"{scratch}/log")
+    rejected = spark.read.parquet(f"{scratch}/rejects")
+    assert log.count() + rejected.count() == records.select("value").distinct().count() < records.count()
+    assert log.where("offset >= 100000").isEmpty()
+
+
 def test_retried_batch_replaces_its_output(spark, odd, scratch):
     records = read_table(spark, odd, "contract_messages")
     partials = f"{scratch}/partials"
