@@ -9,10 +9,11 @@ from chainrisk.functions.addresses import canonical_address
 from chainrisk.functions.amounts import part_sums, total_text
 from chainrisk.functions.times import epoch_day
 from chainrisk.operators.components import connected_components
+from chainrisk.operators.funds import follow_money
 from chainrisk.operators.rows import distinct_rows, spread_nulls
 from chainrisk.operators.selection import IN_SCOPE_CHAINS, is_creation, on_chains
 from chainrisk.plans.contracts import creations
-from chainrisk.plans.results import newest_predictions
+from chainrisk.plans.results import newest_predictions, risky_addresses
 from chainrisk.sources.tables import read_table
 
 LARGEST_HOLDERS = 10
@@ -33,6 +34,25 @@ def deployer_risk_profile(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def trace_risky_funds(spark: SparkSession, tables: str) -> DataFrame:
+    """Everyone whom money of a risky contract's deployer may have reached, by payments one after the other.
+
+    ``hops`` is the fewest payments in between, 0 for the deployers themselves, and
+    ``first_block`` the earliest block in which any of the money could arrive.
+    """
+    txs = read_table(spark, tables, "chain_transactions")
+    at = F.struct("block_number", "transaction_index").alias("at")
+    risky = risky_addresses(read_table(spark, tables, "prediction_log"))
+    created = txs.where(is_creation()).select(
+        "chain_id", F.lower("from_address").alias("deployer"), F.lower("receipt_contract_address").alias("address"), at
+    )
+    starts = created.join(risky, "address", "left_semi").select("chain_id", F.col("deployer").alias("address"), "at")
+    has_value = F.col("value").rlike(r"^[0-9]+\z") & F.col("value").rlike("[1-9]")
+    paid = txs.where((F.col("receipt_status") == 1) & (F.col("to_address") != "") & has_value)
+    payments = paid.select("chain_id", F.lower("from_address").alias("sender"), F.lower("to_address").alias("receiver"), at)
+    return follow_money(starts, payments).select("chain_id", "address", "hops", F.col("at.block_number").alias("first_block"))
+
+
 def deployer_rings(spark: SparkSession, tables: str) -> DataFrame:
     """Deployers of a chain that paid one another, directly or through other deployers.
 
