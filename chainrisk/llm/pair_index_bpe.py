@@ -29,7 +29,7 @@ from chainrisk.llm.word_chunks import split_chunks
 from chainrisk.sources.tables import read_table
 
 GROUP_CHARS = 1 << 22  # texts encoded together
-KEPT_WORDS = 400_000  # encodings held by a worker before it starts anew
+KEPT_WORDS = 250_000  # encodings held by a worker before it starts anew
 
 
 def byte_characters() -> dict[str, int]:
@@ -39,12 +39,32 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class TokenDecoder:
+    """The bytes of each token of a byte-level vocabulary."""
+
+    def __init__(self, spec: dict):
+        byte_of, vocab, added = byte_characters(), spec["model"]["vocab"], spec.get("added_tokens", [])
+        tokens = [b""] * (1 + max([*vocab.values(), *(t["id"] for t in added)]))
+        for token, i in vocab.items():
+            tokens[i] = bytes(byte_of[c] for c in token)
+        for t in added:
+            tokens[t["id"]] = t["content"].encode()
+        self._tokens = np.array(tokens, object)
+
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(self._tokens[ids].tolist()).decode("utf-8", "replace")
+
+
+def read_vocabulary(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
 class PairIndexBpe:
-    """Encodes and decodes with a ``tokenizers`` file of plain byte-level BPE."""
+    """Encodes with a ``tokenizers`` file of plain byte-level BPE."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
+        spec = read_vocabulary(path)
         model, split, added = spec["model"], spec.get("pre_tokenizer") or {}, spec.get("added_tokens", [])
         plain = (
             model.get("type", "BPE") == "BPE"
@@ -59,12 +79,6 @@ class PairIndexBpe:
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
         byte_of, vocab = byte_characters(), model["vocab"]
         self._size = 1 + max([*vocab.values(), *(t["id"] for t in added)])
-        tokens = [b""] * self._size
-        for token, i in vocab.items():
-            tokens[i] = bytes(byte_of[c] for c in token)
-        for t in added:
-            tokens[t["id"]] = t["content"].encode()
-        self._tokens = np.array(tokens, object)
         self._added = {t["content"]: t["id"] for t in added}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile("|".join(map(re.escape, longest_first))) if added else None
@@ -180,9 +194,6 @@ class PairIndexBpe:
             result.append(np.concatenate(ids) if len(ids) > 1 else ids[0])
         return result
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(self._tokens[ids].tolist()).decode("utf-8", "replace")
-
 
 @functools.lru_cache(maxsize=2)
 def load_vocabulary(path: str) -> PairIndexBpe:
@@ -190,6 +201,11 @@ def load_vocabulary(path: str) -> PairIndexBpe:
     return PairIndexBpe(path)
 
 
+@functools.lru_cache(maxsize=2)
+def load_decoder(path: str) -> TokenDecoder:
+    return TokenDecoder(read_vocabulary(path))
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``token_ids``, as the ``tokenizers`` library gives them without begin and end tokens.
 
@@ -222,10 +238,8 @@ def decoded_text(token_ids: Column, tokenizer_file: str) -> Column:
     """The text that a list of ids stands for; added tokens give their strings."""
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = load_vocabulary(tokenizer_file)
-        for batch in batches:
-            yield pa.array(map(bpe.decode, _id_lists(batch)), pa.string())
+    def decode(batch: pa.Array) -> pa.Array:
+        return pa.array(map(load_decoder(tokenizer_file).decode, _id_lists(batch)), pa.string())
 
     return decode(token_ids)
 
@@ -234,9 +248,8 @@ def ids_digest(token_ids: Column) -> Column:
     """Lower-case hex SHA-256 of the ids as little-endian unsigned 32-bit integers."""
 
     @F.arrow_udf("string")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([hashlib.sha256(ids.tobytes()).hexdigest() for ids in _id_lists(batch)], pa.string())
+    def digest(batch: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(ids.tobytes()).hexdigest() for ids in _id_lists(batch)], pa.string())
 
     return digest(token_ids)
 

@@ -10,7 +10,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from chainrisk.llm.pair_index_bpe import PairIndexBpe, decoded_text, document_token_digests, encode_documents, ids_digest
+from chainrisk.llm.pair_index_bpe import (
+    PairIndexBpe, decoded_text, document_token_digests, encode_documents, ids_digest, load_decoder,
+)
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PARTS = ["a", "aaa", "b's", "'s", "'re", "'", " 's", " ", "  ", "\n", "\t", "\x85", "　", " ", "é", "日本",
@@ -34,11 +36,12 @@ def test_ids_and_decoded_texts_are_those_of_the_library(library):
     expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
     ids = own.encode(texts)
     assert [i.tolist() for i in ids] == expected
-    assert [own.decode(i) for i in ids] == [library.decode(e, skip_special_tokens=False) for e in expected]
+    decoder = load_decoder(VOCABULARY)
+    assert [decoder.decode(i) for i in ids] == [library.decode(e, skip_special_tokens=False) for e in expected]
 
 
 def test_ids_that_cut_a_character_decode_as_in_the_library(library):
-    own, ids = PairIndexBpe(VOCABULARY), library.encode("\U0001f600日", add_special_tokens=False).ids
+    own, ids = load_decoder(VOCABULARY), library.encode("\U0001f600日", add_special_tokens=False).ids
     for part in (ids[1:], ids[:-1], []):
         assert own.decode(np.array(part, "<u4")) == library.decode(part, skip_special_tokens=False)
 
