@@ -9,8 +9,8 @@ next to each other, and their bytes are compared before anything is removed.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -154,12 +154,14 @@ def _compare(length: int):
     """Turns stretches, in order of their gram, into the spans to remove."""
 
     def spans(rows: dict[str, list]) -> pa.RecordBatch:
-        stretches: dict[tuple[int, bytes], list[int]] = {}
-        for gram, stretch, members in zip(rows["gram"], rows["stretch"], rows["members"]):
-            stretches.setdefault((gram, stretch), []).extend(members)
+        stretches: dict[tuple[int, bytes], list[bytes]] = {}
+        for gram, packed in zip(rows["gram"], rows["stretch"]):
+            size = int.from_bytes(packed[-4:], "little")
+            stretches.setdefault((gram, packed[:size]), []).append(packed[size:-4])
         keys = list(stretches)
-        n_members = np.array([len(m) // 2 for m in stretches.values()])
-        members = np.fromiter(chain.from_iterable(stretches.values()), np.int64).reshape(-1, 2)
+        joined = list(map(b"".join, stretches.values()))
+        n_members = np.array([len(m) // 16 for m in joined])
+        members = np.frombuffer(b"".join(joined), np.int64).reshape(-1, 2)
         owner, tag, at = members[:, 0], members[:, 1] >> 32, members[:, 1] & 0xFFFFFFFF
         owners = np.minimum.reduceat(owner, np.cumsum(n_members) - n_members)
         counts = np.array([len(s) for _, s in keys]) - length + 1
@@ -220,7 +222,7 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         {"owner": F.coalesce("doc_id", unnamed), "tag": F.hash("text")}
     )
     # Of equal texts only the first is searched; all of the others goes.
-    small = stored(owned.select("owner", "tag", F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("size")), "texts")
+    small = stored(owned.select("owner", "tag", F.substring(F.unhex(F.sha2("text", 256)), 1, 20).alias("digest"), F.octet_length("text").alias("size")), "texts")
     firsts = small.groupBy("digest").agg(F.min(F.struct("owner", "tag")).alias("first"))
     copies = small.join(firsts, "digest").where(f"owner > first.owner and size >= {length}")
     copies = copies.select("owner", "tag", F.lit(0).alias("start"), F.col("size").alias("end"))
@@ -269,10 +271,12 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 for g, w, a, b in zip(*(x[hit].tolist() for x in (gram, which, first, last))):
                     member = (owners[at + w], (tags[at + w] << 32) | (a - int(begins[w])))
                     found.setdefault((g, raw[a : b + length]), []).extend(member)
-                columns = [pa.array([k[0] for k in found], pa.int64()), pa.array([k[1] for k in found], pa.binary())]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(list(found.values()), pa.list_(pa.int64()))], ["gram", "stretch", "members"])
+                # In one field, as the small parts of a row take more room than what they hold: text, members, size of the text.
+                packed = [k[1] + array("q", members).tobytes() + len(k[1]).to_bytes(4, "little") for k, members in found.items()]
+                columns = [pa.array([k[0] for k in found], pa.int64()), pa.array(packed, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["gram", "stretch"])
 
-    schema = "gram long, stretch binary, members array<long>"
+    schema = "gram long, stretch binary"
     met = searched.join(shared, "owner").mapInArrow(stretches, schema).repartition("gram").sortWithinPartitions("gram")
     spans = met.mapInArrow(_compare(length), "owner long, tag int, start int, end int").union(copies)
     listed = spans.groupBy("owner", F.col("tag").alias("of_tag")).agg(F.collect_set(F.struct("start", "end")).alias("found"))
