@@ -52,11 +52,32 @@ TRANSFER_COLUMNS: tuple[str, ...] = (
 )
 
 
+# Types of the columns above that aren't text.
+COLUMN_TYPES: dict[str, str] = {
+    **dict.fromkeys(("balanceInUSD", "borrowInUSD", "depositInUSD", "totalValueOfLiquidation", "amount"), "double"),
+    **dict.fromkeys(
+        ("numberOfLiquidation", "createdAt", "block_number", "block_timestamp", "gas", "gas_price", "receipt_gas_used", "transfer_id"),
+        "bigint",
+    ),
+    **dict.fromkeys(("decimals", "log_index"), "int"),
+    "verified": "boolean",
+    "tags": "array<string>",
+    **dict.fromkeys(("dailyAllTransactions", "dailyNumberOfTransactions", "frequencyOfDappTransactions"), "map<string,bigint>"),
+    **dict.fromkeys(
+        ("dailyTransactionAmounts", "balanceChangeLogs", "tokens", "depositTokens", "borrow_tokens", "borrowTokens"), "map<string,double>"
+    ),
+    **dict.fromkeys(
+        ("dailyNumberOfTransactionsInEachChain", "dailyTransactionAmountsInEachChain", "frequencyOfDappTransactionsInEachChain"),
+        "map<string,map<string,bigint>>",
+    ),
+}
+
+
 def project_entity(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Select ``columns`` in order; a column the input lacks becomes a NULL text column."""
+    """Select ``columns`` in order; a column the input lacks becomes NULL of its type."""
     present = set(df.columns)
     return df.select(
-        *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns]
+        *[F.col(c) if c in present else F.lit(None).cast(COLUMN_TYPES.get(c, "string")).alias(c) for c in columns]
     )
 
 

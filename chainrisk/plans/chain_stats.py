@@ -94,16 +94,16 @@ def gas_price_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return agg.select("chain_id", "day", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def _active_wallet_transactions(spark: SparkSession, tables: str, since: int = SINCE) -> DataFrame:
-    """Distinct in-scope successful recent transactions sent by an active wallet.
+def _recent_transactions(spark: SparkSession, tables: str, since: int = SINCE) -> DataFrame:
+    """Distinct in-scope successful recent transactions.
 
     Keeps the columns the wallet dashboards use, with ``is_call`` for input
-    longer than ``0x``.
+    longer than ``0x``.  The dashboards add up each sender's transactions before
+    they look whether it is an active wallet, so a busy sender is one row by then.
     """
     txs = on_chains(read_table(spark, tables, "chain_transactions"), IN_SCOPE_CHAINS, "chain_id")
-    recent = sent_by(successful_since(txs, since), active_wallet_addresses(spark, tables, since=since))
     return distinct_rows(
-        recent,
+        successful_since(txs, since),
         ["chain_id", "from_address", "block_timestamp", "gas_price", "receipt_gas_used",
          (F.length("input") > 2).alias("is_call")],
     )
@@ -111,22 +111,25 @@ def _active_wallet_transactions(spark: SparkSession, tables: str, since: int = S
 
 def wallet_fee_spend(spark: SparkSession, tables: str) -> DataFrame:
     """Fees in wei paid by each active wallet on each in-scope chain, as exact integers."""
-    txs = _active_wallet_transactions(spark, tables)
     fee = F.col("receipt_gas_used").cast("decimal(20,0)") * F.col("gas_price").cast("decimal(20,0)")
-    return txs.groupBy("from_address", "chain_id").agg(
+    per_sender = _recent_transactions(spark, tables).groupBy("from_address", "chain_id").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum(fee).cast("decimal(38,0)").alias("fee"),
         F.max("block_timestamp").alias("last_block_timestamp"),
     )
+    return sent_by(per_sender, active_wallet_addresses(spark, tables))
 
 
 def active_wallet_daily_transactions(spark: SparkSession, tables: str) -> DataFrame:
     """Daily volume of the active wallets' transactions per chain, and how many were calls."""
-    txs = _active_wallet_transactions(spark, tables)
-    return txs.groupBy("chain_id", epoch_day("block_timestamp").alias("day")).agg(
-        F.count(F.lit(1)).alias("transactions"),
+    day = epoch_day("block_timestamp").alias("day")
+    per_sender = _recent_transactions(spark, tables).groupBy("chain_id", "from_address", day).agg(
+        F.count(F.lit(1)).alias("transactions"), F.count_if("is_call").alias("contract_calls")
+    )
+    return sent_by(per_sender, active_wallet_addresses(spark, tables)).groupBy("chain_id", "day").agg(
+        F.sum("transactions").alias("transactions"),
         F.countDistinct("from_address").alias("senders"),
-        F.count_if("is_call").alias("contract_calls"),
+        F.sum("contract_calls").alias("contract_calls"),
     )
 
 
@@ -172,19 +175,19 @@ def contract_transfer_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Transfer counts, addresses touched and first/last time for every known in-scope contract."""
     contracts = on_chains(read_table(spark, tables, "smart_contracts"))
     keys = contracts.select("address").where(F.col("address").isNotNull())
-    transfers = transfers_of(read_table(spark, tables, "token_transfers"), keys)
-    sides = transfers.select(
+    sides = read_table(spark, tables, "token_transfers").select(
         "contract_address",
         "chain_id",
         "block_timestamp",
         F.posexplode(F.array("from_address", "to_address")).alias("side", "touched"),
     )
-    return sides.groupBy("contract_address", "chain_id").agg(
+    per_contract = sides.groupBy("contract_address", "chain_id").agg(
         F.count_if(F.col("side") == 0).alias("transfers"),
         F.countDistinct("touched").alias("addresses_touched"),
         F.min("block_timestamp").alias("first_block_timestamp"),
         F.max("block_timestamp").alias("last_block_timestamp"),
     )
+    return transfers_of(per_contract, keys)  # by now a busy token is one row
 
 
 def wallet_daily_activity_totals(spark: SparkSession, tables: str) -> DataFrame:
