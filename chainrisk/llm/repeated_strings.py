@@ -1,8 +1,8 @@
 """Removal of byte strings that an earlier document has.
 
 Every string of ``length`` bytes holds a gram whose hash is the smallest in it, so
-equal strings share that gram. Only stretches around grams that several texts
-have are gathered by gram; their suffixes are sorted by merging, where prefix
+equal strings share that gram. Only stretches that several texts may have, by the
+gram and the bytes next to it, are gathered by gram; their suffixes are sorted by merging, where prefix
 hashes and binary search find how far two suffixes agree. Equal strings then lie
 next to each other, and their bytes are compared before anything is removed.
 """
@@ -35,19 +35,45 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return h >> np.uint64(16)
 
 
-def _stretches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings with the same smallest gram: its hash, the text, and the first and last string's start."""
-    grams, size, span = _gram_hashes(data), 1, length - GRAM + 1
-    n = len(data) - length + 1
-    while 2 * size <= span:
-        grams, size = np.minimum(grams[:-size], grams[size:]), 2 * size
-    least = np.minimum(grams[:n], grams[span - size : span - size + n])
-    text = np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(ends, prepend=0))
-    inside = text[:n] == text[length - 1 :]
-    new = np.append(True, (least[1:] != least[:-1]) | (text[1:n] != text[: n - 1]))
-    first = np.flatnonzero(new & inside)
-    stops = np.flatnonzero(np.append(new[1:] | ~inside[1:], True) & inside)
-    return least[first].astype(np.int64), text[first], first, stops
+class Stretches:
+    """Runs of strings of ``length`` bytes that have their smallest gram in one place, in joined texts.
+
+    A string has the gram in its first half or in its second one, so it also holds
+    the bytes after the gram or those before it. ``after`` and ``before`` are hashes
+    of the gram with these: equal strings have one of them in common, while other
+    strings around a frequent gram mostly have neither.
+    """
+
+    def __init__(self, data: np.ndarray, ends: np.ndarray, length: int):
+        grams, size, span = _gram_hashes(data), 1, length - GRAM + 1
+        # Of equal grams in a string the leftmost counts.
+        least = (grams >> np.uint64(15) << np.uint64(31)) | np.arange(len(grams), dtype=np.uint64)
+        n = len(data) - length + 1
+        while 2 * size <= span:
+            least, size = np.minimum(least[:-size], least[size:]), 2 * size
+        least = np.minimum(least[:n], least[span - size : span - size + n])
+        text = np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(ends, prepend=0))
+        inside = text[:n] == text[length - 1 :]
+        new = np.append(True, (least[1:] != least[:-1]) | (text[1:n] != text[: n - 1]))
+        self.first = np.flatnonzero(new & inside)  # start of the first string
+        self.last = np.flatnonzero(np.append(new[1:] | ~inside[1:], True) & inside)
+        at = (least[self.first] & np.uint64((1 << 31) - 1)).astype(np.int64)
+        self.text, self.gram = text[self.first], grams[at].astype(np.int64)
+        room = length - GRAM
+        self._halfway = at - (room - room // 2)  # strings from here on have the gram in their first half
+        self.has_after, self.has_before = self.last >= self._halfway, self.first < self._halfway
+        further = grams[np.minimum(at + room // 2, len(grams) - 1)], grams[np.maximum(at - room // 2, 0)]
+        self.after, self.before = (
+            ((grams[at] * _BASE ^ other * factor) >> np.uint64(16)).astype(np.int64)
+            for other, factor in zip(further, (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)))
+        )
+
+    def shared(self, wanted_after: np.ndarray, wanted_before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which stretches have strings with a wanted hash, and the first and last of these strings."""
+        after, before = wanted_after & self.has_after, wanted_before & self.has_before
+        first = np.where(before, self.first, np.maximum(self.first, self._halfway))
+        last = np.where(after, self.last, np.minimum(self.last, self._halfway - 1))
+        return after | before, first, last
 
 
 def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -237,7 +263,9 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             owners = batch.column("owner").to_numpy()
             for at, data, ends in _groups(batch):
                 if len(data) >= length:
-                    gram, which, _, _ = _stretches(data, ends, length)
+                    found = Stretches(data, ends, length)
+                    gram = np.concatenate([found.after[found.has_after], found.before[found.has_before]])
+                    which = np.concatenate([found.text[found.has_after], found.text[found.has_before]])
                     each = np.lexsort((gram, which))
                     gram, which = gram[each], which[each]
                     new = np.append(True, (gram[1:] != gram[:-1]) | (which[1:] != which[:-1]))  # once for each text
@@ -259,16 +287,18 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             for at, data, ends in _groups(batch):
                 if len(data) < length:
                     continue
-                gram, which, first, last = _stretches(data, ends, length)
+                all_here = Stretches(data, ends, length)
                 wanted = batch.column("grams").slice(at, len(ends))
                 # A gram may be wanted by some texts of the group and stand in others: both are told apart by text.
                 mix = lambda g, w: g ^ (w.astype(np.int64) << 48)
                 of = np.repeat(np.arange(len(ends)), np.diff(wanted.offsets.to_numpy()))
-                hit = np.isin(mix(gram, which), mix(wanted.flatten().to_numpy(), of))
+                named = mix(wanted.flatten().to_numpy(), of)
+                after, before = (np.isin(mix(x, all_here.text), named) for x in (all_here.after, all_here.before))
+                hit, first, last = all_here.shared(after, before)
                 begins, raw = ends - np.diff(ends, prepend=0), data.tobytes()
                 # Each stretch is sent once, with the owner, and the tag and place, of every text that has it.
                 found: dict[tuple[int, bytes], list[int]] = {}
-                for g, w, a, b in zip(*(x[hit].tolist() for x in (gram, which, first, last))):
+                for g, w, a, b in zip(*(x[hit].tolist() for x in (all_here.gram, all_here.text, first, last))):
                     member = (owners[at + w], (tags[at + w] << 32) | (a - int(begins[w])))
                     found.setdefault((g, raw[a : b + length]), []).extend(member)
                 # In one field, as the small parts of a row take more room than what they hold: text, members, size of the text.
