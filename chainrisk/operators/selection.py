@@ -169,5 +169,10 @@ def is_creation(to_address: Column | None = None, tx_input: Column | None = None
 
 
 def contract_creations(txs: DataFrame) -> DataFrame:
-    """Creation transactions, exact repeated rows once; receipt status is ignored."""
-    return txs.where(is_creation()).distinct()
+    """Creation transactions, exact repeated rows once; receipt status is ignored.
+
+    In place of ``input``, the creation code, they have its SHA-256 and length:
+    that is enough to tell rows apart, and the code isn't shuffled.
+    """
+    code = {"code_sha256": F.unhex(F.sha2("input", 256)), "input_length": F.length("input").cast("int")}
+    return txs.where(is_creation()).withColumns(code).drop("input").distinct()

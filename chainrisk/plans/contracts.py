@@ -36,7 +36,7 @@ def contract_creations(spark: SparkSession, tables: str) -> DataFrame:
         "block_timestamp",
         F.col("from_address").alias("deployer"),
         F.col("receipt_contract_address").alias("contract"),
-        F.length("input").cast("int").alias("input_length"),
+        "input_length",
     )
 
 
@@ -80,7 +80,7 @@ def deployer_contract_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Deployers with two or more creations on a chain, with distinct codes and block span."""
     per_deployer = creations(spark, tables).groupBy("chain_id", F.col("from_address").alias("deployer")).agg(
         F.count(F.lit(1)).alias("contracts"),
-        F.countDistinct("input").alias("distinct_code"),
+        F.countDistinct("code_sha256").alias("distinct_code"),
         F.min("block_number").alias("first_block"),
         F.max("block_number").alias("last_block"),
         F.count_if(F.col("receipt_status") == 0).alias("failed"),
