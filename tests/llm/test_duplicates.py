@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from chainrisk.operators.components import connected_components
-from chainrisk.llm.line_dedup import cut_lines, remove_repeated_lines
+from chainrisk.llm.line_dedup import cut_lines, line_chunks, remove_repeated_lines
 from chainrisk.llm.repeated_strings import SuffixOrder, find_repeats
 from chainrisk.llm.simhash import drop_near_duplicates, fingerprint, fingerprints, near_duplicates
 
@@ -90,6 +90,38 @@ def test_short_passages_go_from_the_middle_of_documents(spark):
     assert all(got[i]["n_removed_lines"] == got[i]["n_lines"] for i in (2, 4, 6))
 
 
+def _without_repeated_windows(texts: list[str]) -> list[list[str]]:
+    """The lines left in texts without blank lines: of two equal neighbours seen before, both go."""
+    first, left = {}, []
+    for doc, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for i in range(max(1, len(lines) - 1)):
+            at = first.setdefault(tuple(lines[i : i + 2]), (doc, i))
+            if at[0] < doc or at[1] + 1 < i:
+                gone |= {i, i + 1}
+        left.append([line for i, line in enumerate(lines) if i not in gone])
+    return left
+
+
+def test_lines_left_are_those_of_a_plain_version(spark):
+    rng = random.Random(11)
+    texts = ["\n".join(rng.choices("abcdefghijklmnopqrst"[: rng.choice([2, 9, 20])], k=rng.choice([1, 2, 7, 30]))) for _ in range(150)]
+    texts += [*texts[:20], "\n".join(texts[20:40]), "z\n" * 40 + "z", "z\n" * 90 + "z"]
+    ids = [*range(len(texts) - 30), *[None]]
+    texts = [*texts[-len(ids) + 1 :], texts[-1]]  # the last one has no id, and is a copy of one that has
+    got = {r["doc_id"]: r for r in remove_repeated_lines(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")).collect()}
+    for doc_id, lines in zip(ids, _without_repeated_windows(texts)):
+        assert got[doc_id]["text"] == "\n".join(lines)
+    assert got[None]["text"] == ""
+
+
+def test_chunks_are_cut_alike_in_other_surroundings():
+    lines = [f"line {i}" for i in range(200)]
+    cut = lambda text: {digest for _, n, digest, _ in line_chunks(text)}
+    whole, moved = cut("\n".join(lines)), cut("\n".join(["other", *lines[3:], "more"]))
+    assert len(whole) > 20 and len(whole - moved) < 6
+
+
 def test_near_copies_share_the_smallest_id(spark):
     rows = _documents()
     docs = spark.createDataFrame(rows, SCHEMA)
