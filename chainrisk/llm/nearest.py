@@ -109,11 +109,11 @@ class Graph:
                 self.entry = i
 
     def search(self, q: np.ndarray, k: int) -> list[int]:
-        """About the ``k`` nearest nodes."""
+        """The nodes around ``q``, ``k`` or more where there are so many, about the nearest first."""
         entries = [self.entry]
         for links in self.layers[:0:-1]:
             entries = [self._near(q, entries, 1, links)[0][1]]
-        return [i for _, i in self._near(q, entries, max(SEARCH_WIDTH, k), self.layers[0])[:k]]
+        return [i for _, i in self._near(q, entries, max(SEARCH_WIDTH, k), self.layers[0])]
 
 
 def _usable(vector: Column) -> Column:
@@ -184,7 +184,8 @@ def nearest(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
                 # One more than asked for: the query may be among them.
                 found = graph.search(np.array(query, np.float32), k + 1)
                 exact = np.sqrt(((vectors[found].astype(np.float64) - np.array(query, np.float64)) ** 2).sum(axis=1))
-                for node, score in zip(found, exact.tolist()):
+                last = np.sort(exact)[: k + 1][-1]
+                for node, score in ((node, score) for node, score in zip(found, exact.tolist()) if score <= last):
                     own = [i for i in shard["ids"][node] if i != query_id]
                     query_ids += [query_id] * len(own)
                     ids += own

@@ -107,12 +107,12 @@ def training_sample(
 ) -> tuple[list[bytes], list[int]]:
     """At most ``per_label`` texts of each label, chosen by a hash of their id.
 
-    Rows of ``labels`` without id or label are left out, and so are texts over
-    ``most_bytes``, which bounds what the driver receives.
+    Rows of ``labels`` without id or label are left out, and so are those without
+    a text of at most ``most_bytes``, which bounds what the driver receives.
     """
-    known = labels.where("doc_id is not null").select("doc_id", F.col("quality").alias("label"))
-    chosen = [known.where(F.col("label") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for v in (0, 1)]
     short = docs.where(F.octet_length("text") <= most_bytes).select("doc_id", "text")
+    known = labels.select("doc_id", F.col("quality").alias("label")).join(short.select("doc_id"), "doc_id", "left_semi")
+    chosen = [known.where(F.col("label") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for v in (0, 1)]
     rows = short.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").collect()
     rows.sort(key=lambda r: (r.doc_id, r.text))
     return [r.text.encode() for r in rows], [r.label for r in rows]

@@ -6,11 +6,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from chainrisk.llm import nearest as nearest_module
 from chainrisk.llm.mixing import fill_targets, measure, mix_documents, plan_mixture, repeating_weights
 from chainrisk.llm.nearest import _usable, build_index, nearest
-from chainrisk.llm.quality_classifier import score_documents, train_network
+from chainrisk.llm.quality_classifier import score_documents, train_network, training_sample
 from chainrisk.llm.quality_rules import judge_documents
 
 PROSE = "The quiet river ran past the old mill while {} people watched from the bridge and talked about rain."
@@ -49,6 +51,13 @@ def test_classifier_tells_held_out_texts_apart(spark):
     assert score_documents(spark.createDataFrame([], "text string"), train_network([], [])).count() == 0
 
 
+def test_labels_without_a_text_take_no_place_in_the_sample(spark):
+    docs = spark.createDataFrame([(i, "good" if i % 2 else "bad") for i in range(100, 120)] + [(1, None), (3, "x" * 99)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(120)] + [(None, 1), (101, None)], "doc_id long, quality int")
+    texts, found = training_sample(docs, labels, per_label=10, most_bytes=50)
+    assert sorted(zip(texts, found)) == [(b"bad", 0)] * 10 + [(b"good", 1)] * 10
+
+
 def test_excess_goes_to_sources_below_their_limit(spark):
     sources = spark.createDataFrame([("a", 10, 5), ("b", 1000, 2), ("c", 1000, 1)], "source string, source_size long, weight int")
     got = {r["source"]: r["target"] for r in fill_targets(sources, 920, 2).collect()}
@@ -86,7 +95,9 @@ def test_sources_of_few_documents_come_near_their_targets(spark):
         assert abs(taken[source] - r["target"]) <= (450 if source == "t" else 25) + 1e-6
 
 
-def test_nearest_vectors_with_ties_and_odd_rows(spark):
+@pytest.mark.parametrize("in_shard", [8192, 400])
+def test_nearest_vectors_with_ties_and_odd_rows(spark, monkeypatch, in_shard):
+    monkeypatch.setattr(nearest_module, "SHARD", in_shard)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(20, 16))
     vectors = (centres[rng.integers(0, 20, 1500)] + 0.3 * rng.normal(size=(1500, 16))).astype(np.float32)
