@@ -66,14 +66,11 @@ def feature_counts(latin1: Column) -> list[Column]:
     return [byte_count(latin1, value).alias(f"n_{name}") for name, _, value in FEATURE_OPCODES]
 
 
-def code_bytes_exploded(latin1: Column) -> Column:
-    """One element per byte value of the code (empty code gives no element).
-
-    Splitting empty text yields one empty element, so empty code is mapped to
-    an empty array first.
-    """
-    chars = F.when(F.length(latin1) > 0, F.split(latin1, "")).otherwise(F.array().cast("array<string>"))
-    return F.transform(chars, lambda ch: F.ascii(ch))
+def byte_counts(latin1: Column) -> Column:
+    """Every byte value that occurs in the code and how often: an array of ``byte_value`` and ``n``."""
+    chars = F.filter(F.array_distinct(F.split(latin1, "")), lambda ch: ch != "")
+    count = lambda ch: (F.length(latin1) - F.length(F.replace(latin1, ch, F.lit("")))).cast("long")
+    return F.transform(chars, lambda ch: F.struct(F.ascii(ch).alias("byte_value"), count(ch).alias("n")))
 
 
 def opcode_name(byte_value: Column | str) -> Column:

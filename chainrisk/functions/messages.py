@@ -35,6 +35,24 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 
+_FIELD = "\"(?:" + "|".join(dict.fromkeys([*MESSAGE_FIELDS, *HISTORY_FIELDS])) + ")\"\\s*+:\\s*+"
+_REAL_NUMBER = _FIELD + r"-?[0-9]++[.eE]"
+_NUMBER = f"({_FIELD})" + r"(-?[0-9][0-9.eE+-]*+)"
+
+
+def _numbers_as_text(text: Column) -> Column:
+    """JSON text with quotes around the numbers of message fields.
+
+    The parser writes a number such as ``1.50e3`` in its own way, but keeps text.
+    Escaped quotes are held back meanwhile, so that a name inside text isn't taken
+    for a field; the characters that stand for them cannot occur in JSON.
+    """
+    held = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\x03")), F.lit("\\\""), F.lit("\x02"))
+    quoted = F.regexp_replace(held, _NUMBER, '$1"$2"')
+    restored = F.replace(F.replace(quoted, F.lit("\x02"), F.lit("\\\"")), F.lit("\x03"), F.lit("\\\\"))
+    return F.when(text.rlike(_REAL_NUMBER), restored).otherwise(text)
+
+
 def is_json_object(value: Column | str) -> Column:
     """True when binary or text ``value`` is valid UTF-8 holding one JSON object and nothing else."""
     text = as_col(value).cast("string")
@@ -48,7 +66,7 @@ def is_json_object(value: Column | str) -> Column:
 def decode_value(value: Column | str) -> Column:
     """Struct of the six message fields; NULL fields when not a JSON object."""
     v = as_col(value)
-    parsed = F.from_json(v.cast("string"), MESSAGE_SCHEMA)
+    parsed = F.from_json(_numbers_as_text(v.cast("string")), MESSAGE_SCHEMA)
     return F.when(is_json_object(v), parsed).otherwise(F.lit(None).cast(MESSAGE_SCHEMA))
 
 

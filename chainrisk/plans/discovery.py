@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainrisk.functions.messages import MESSAGE_SCHEMA
+from chainrisk.functions.messages import MESSAGE_SCHEMA, encode_value
+from chainrisk.functions.times import wall_clock
 from chainrisk.operators.enrich import build_messages, encode_messages
 from chainrisk.operators.selection import contract_creations
 from chainrisk.plans.contracts import DISCOVERY_CHAIN, NEWEST, newest_creation_rows
@@ -108,8 +109,10 @@ def scheduled_discovery_runs(
     not the data) carries running counts, and a window per slot numbers its
     creations.  A creation is listed by every run from its own slot until the
     one that sees the creation ``n`` places after it, found by an equi-join on
-    that number.  Output: ``run_at, rank`` (1 = newest at that run) and the
-    creation's ``block_number, transaction_index, hash, contract``.
+    that number.  Output: ``run_at, rank`` (1 = newest at that run), the
+    creation's ``block_number, transaction_index, hash, contract``, and ``message``,
+    the JSON text that the run publishes.  A contract is published by the first run
+    that lists it; ``message`` is NULL in later ones and for creations without address.
     """
     txs = read_table(spark, tables, "chain_transactions").where(F.col("chain_id") == DISCOVERY_CHAIN)
     chain_creations = contract_creations(txs).select(
@@ -121,7 +124,7 @@ def scheduled_discovery_runs(
     per_slot = slotted.groupBy("slot").agg(F.count(F.lit(1)).alias("in_slot"))
     bounds = per_slot.agg(F.min("slot").alias("lo"), F.max("slot").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
-        empty = "run_at timestamp, rank int, block_number bigint, transaction_index bigint, hash string, contract string"
+        empty = "run_at timestamp, rank int, block_number bigint, transaction_index bigint, hash string, contract string, message string"
         return spark.createDataFrame([], empty)
     first_slot, last_slot = int(bounds["lo"]), int(bounds["hi"])
     calendar = spark.range(first_slot, last_slot + interval, interval).select(F.col("id").alias("slot"))
@@ -142,13 +145,27 @@ def scheduled_discovery_runs(
         (F.col("position") - n).alias("position"), F.col("slot").alias("superseded_at")
     )
     last_run = F.coalesce(F.col("superseded_at") - interval, F.lit(last_slot).cast("long"))
-    runs = numbered.join(superseded, "position", "left").where(last_run >= F.col("slot")).select(
-        "position", "block_number", "transaction_index", "hash", "contract",
+    listed = numbered.join(superseded, "position", "left").where(last_run >= F.col("slot"))
+    runs = listed.select(
+        "position", "slot", "block_number", "transaction_index", "hash", "contract",
         F.explode(F.sequence(F.col("slot"), last_run, F.lit(interval).cast("long"))).alias("run_slot"),
     )
     ranked = runs.join(seen.select(F.col("slot").alias("run_slot"), "seen"), "run_slot")
-    return ranked.select(
-        F.timestamp_seconds("run_slot").alias("run_at"),
+    # An address created twice is published where it was created first.
+    first_listed = listed.where("contract is not null").groupBy(F.col("contract").alias("address")).agg(
+        F.min("position").alias("first_position")
+    )
+    messages = build_messages(first_listed, *_lookups_and_history(spark, tables)).join(first_listed, "address")
+    published_now = (
+        (F.col("contract") == F.col("address"))
+        & (F.col("position") == F.col("first_position"))
+        & (F.col("run_slot") == F.col("slot"))
+    )
+    run_at = F.timestamp_seconds("run_slot")
+    value = encode_value(timestamp=wall_clock(run_at))
+    return ranked.join(messages.drop("timestamp"), published_now, "left").select(
+        run_at.alias("run_at"),
         (F.col("seen") - F.col("position") + 1).cast("int").alias("rank"),
         "block_number", "transaction_index", "hash", "contract",
+        F.when(F.col("address").isNotNull(), value).alias("message"),
     )

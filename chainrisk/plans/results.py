@@ -35,14 +35,13 @@ SNAPSHOT_CUTOFF = "2023-12-01 00:00:00.000000"
 
 
 def newest_record_order() -> list[Column]:
-    """Sort-key parts that put a contract's newest prediction record first."""
+    """Sort-key parts that put a contract's newest prediction record first, up to ``TxList``."""
     return [
         *newest_first(parse_wall_clock("timestamp")),
         *ascending(F.col("prediction")),
         *descending(F.col("num_transactions")),
         *descending(F.col("num_internal_transactions")),
         *ascending(F.col("supply")),
-        *ascending(F.array_join("TxList", ",")),
     ]
 
 
@@ -53,11 +52,10 @@ def canonical_predictions(predictions: DataFrame) -> DataFrame:
     )
 
 
-def newest_per_address(predictions: DataFrame, extra_aggs=()) -> DataFrame:
+def newest_per_address(predictions: DataFrame) -> DataFrame:
     """Each canonical address's newest record (all prediction columns)."""
-    return pick_one_per_key(
-        canonical_predictions(predictions), ["address"], newest_record_order(), PREDICTION_COLUMNS, extra_aggs
-    )
+    order = [*newest_record_order(), *ascending(F.array_join("TxList", ","))]
+    return pick_one_per_key(canonical_predictions(predictions), ["address"], order, PREDICTION_COLUMNS)
 
 
 def newest_predictions(predictions: DataFrame) -> DataFrame:
@@ -225,8 +223,12 @@ def verdict_activity_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def latest_prediction_per_address(spark: SparkSession, tables: str) -> DataFrame:
     """Per contract: its newest verdict and how often it has been scored."""
-    newest = newest_per_address(
-        read_table(spark, tables, "prediction_log"), [F.count(F.lit(1)).alias("scored")]
+    newest = pick_one_per_key(
+        canonical_predictions(read_table(spark, tables, "prediction_log")),
+        ["address"],
+        [*newest_first(parse_wall_clock("timestamp")), *ascending(F.col("prediction"))],
+        ["timestamp", "prediction"],
+        [F.count(F.lit(1)).alias("scored")],
     )
     return newest.select("address", "scored", "timestamp", "prediction", verdict("prediction").alias("verdict"))
 
@@ -242,19 +244,11 @@ def verdict_flips(spark: SparkSession, tables: str) -> DataFrame:
     predictions = canonical_predictions(read_table(spark, tables, "prediction_log"))
     totals = predictions.groupBy("address").agg(F.count(F.lit(1)).alias("scorings"))
     labelled = predictions.where(F.col("prediction").isin("0", "1")).select(
-        "address", "prediction", "num_transactions", "num_internal_transactions", "supply",
-        F.unix_micros(parse_wall_clock("timestamp")).alias("at"),
-        F.array_join("TxList", ",").alias("tx_list"),
+        "address", "prediction", F.unix_micros(parse_wall_clock("timestamp")).alias("at")
     )
     day = F.floor(F.col("at") / 86_400_000_000).alias("day")
-    in_day = Window.partitionBy("address", "day").orderBy(
-        F.col("at").asc_nulls_first(),
-        F.col("prediction").asc_nulls_last(),
-        F.col("num_transactions").desc_nulls_last(),
-        F.col("num_internal_transactions").desc_nulls_last(),
-        F.col("supply").asc_nulls_last(),
-        F.col("tx_list").asc_nulls_last(),
-    )
+    # Records equal in time and prediction give the same flips in any order.
+    in_day = Window.partitionBy("address", "day").orderBy(F.col("at").asc_nulls_first(), F.col("prediction"))
     paired = labelled.select("*", day).select(
         "address", "day", "prediction",
         F.lag("prediction").over(in_day).alias("before"),
@@ -284,16 +278,22 @@ def verdict_flips(spark: SparkSession, tables: str) -> DataFrame:
 
 def risky_contract_watchlist(spark: SparkSession, tables: str, k: int = WATCHLIST_SIZE) -> DataFrame:
     """The ``k`` most active contracts whose newest verdict is RISKY, with supply and code size."""
-    newest = newest_per_address(read_table(spark, tables, "prediction_log"))
+    newest = pick_one_per_key(
+        canonical_predictions(read_table(spark, tables, "prediction_log")),
+        ["address"],
+        newest_record_order(),
+        ["prediction", "num_transactions", "num_internal_transactions", "supply"],
+    )
     risky = newest.where(F.col("prediction") == "0").select(
         "address",
         (F.col("num_transactions") + F.col("num_internal_transactions")).cast("long").alias("activity"),
         "supply",
     )
     top = risky.orderBy(F.desc("activity"), F.asc("address")).limit(k)
-    lookups = read_table(spark, tables, "contract_lookups")
+    lookups = read_table(spark, tables, "contract_lookups").withColumn("address", F.lower("address"))
+    wanted = lookups.join(F.broadcast(top.select("address")), "address", "left_semi")  # k addresses
     code = pick_one_per_key(
-        lookups.withColumn("address", F.lower("address")).withColumn("code_bytes", code_length_bytes("bytecode")),
+        wanted.withColumn("code_bytes", code_length_bytes("bytecode")),
         ["address"],
         descending(F.unix_micros("fetched_at")),
         ["code_bytes"],

@@ -109,6 +109,14 @@ def test_scheduled_runs_brute_force(spark, sf001):
         at = got[got.run_at == pd.Timestamp(run, unit="s")].sort_values("rank")
         assert list(at.hash) == want
         assert list(at["rank"]) == list(range(1, len(want) + 1))
+    sent = got[got.message.notna()].sort_values("run_at")
+    assert list(sent.run_at) == list(got.dropna(subset="contract").groupby("contract").run_at.min().loc[sent.contract])
+    assert sorted(sent.contract) == sorted(got.contract.dropna().unique())
+    built = {r.address: r for r in discovery.backfill_contract_messages(spark, sf001).collect()}
+    for r in sent.itertuples():
+        message = json.loads(r.message)
+        assert message["timestamp"] == f"{r.run_at:%Y-%m-%d %H:%M:%S.%f}" and message["supply"] == built[r.contract].supply
+        assert [x["hash"] for x in message["tx"]] == [x.hash for x in built[r.contract].tx]
 
 
 def test_submit_publishes_only_submitted(spark, sf001):

@@ -41,6 +41,16 @@ def test_decode_rules(spark):
         assert m is None or all(v is None for v in m.values())
 
 
+def test_numbers_keep_their_text(spark):
+    # Made up for the test: numbers in every place, and text that looks like a field.
+    written = r'''{"supply": 1.50e3, "timestamp":-0.10, "other": 2.50, "address": "a \\\"supply\": 1.50 \\", "tx": [{"value": 1E+2, "input": ": 7.0"}]}'''
+    out = decode_all(spark, [written.encode(), b'{"supply": 1.5.5}', b'{"supply": 01.5}', b'{"supply": 1.50, "address": "\x02"}'])
+    m = out[0][1]
+    assert (m["supply"], m["timestamp"], m["address"]) == ("1.50e3", "-0.10", json.loads(written)["address"])
+    assert (m["tx"][0]["value"], m["tx"][0]["input"]) == ("1E+2", ": 7.0")
+    assert all(not ok and (m is None or not any(m.values())) for ok, m in out[1:])
+
+
 def test_encode_round_trip(spark, sf001, odd):
     for tables in (sf001, odd):
         decoded = messages.decode_contract_messages(spark, tables)
