@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import heapq
 import os
 import sys
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
@@ -119,20 +121,34 @@ class WordSplitter:
         return joined, np.flatnonzero(self._starts[symbols * 8 + states])
 
 
-class ByteBpe:
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a ``.tiktoken`` file with their ranks."""
+    with open(path, "rb") as file:
+        return {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
+
+
+class RankDecoder:
+    """The bytes that ids stand for; holds nothing that only encoding needs."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            tokens[i] = token
+        self._tokens = np.array(tokens, object)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(self._tokens[ids].tolist())
+
+
+class ByteBpe(RankDecoder):
     """Encodes and decodes with the ranks of a ``.tiktoken`` file."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as file:
-            self._ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
+        self._ranks = read_ranks(path)
+        super().__init__(self._ranks)
         self._splitter = WordSplitter()
         self._known: dict[str, bytes] = {}
-        size = max(self._ranks.values()) + 1
-        tokens = [b""] * size
-        for token, i in self._ranks.items():
-            tokens[i] = token
-        self._tokens = np.array(tokens, object)
-        self._lengths = np.array([len(t) for t in tokens], np.int32)
+        self._lengths = np.array([len(t) for t in self._tokens], np.int32)
 
     def merge(self, word: bytes) -> list[int]:
         """Join the neighbouring parts of lowest rank, the leftmost first, until no pair has a rank."""
@@ -184,9 +200,6 @@ class ByteBpe:
         """The byte offset in the text at which each token ends."""
         return np.cumsum(self._lengths[ids], dtype=np.int32)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(self._tokens[ids].tolist())
-
 
 @functools.lru_cache(maxsize=2)
 def load_ranks(path: str) -> ByteBpe:
@@ -194,6 +207,11 @@ def load_ranks(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
+@functools.lru_cache(maxsize=2)
+def load_decoder(path: str) -> RankDecoder:
+    return RankDecoder(read_ranks(path))
+
+
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     """Add ``tokens``: a struct of ``ids`` and ``ends``, the byte offset at which each token ends.
 
@@ -226,18 +244,25 @@ def decoded_bytes(tokens: Column, rank_file: str) -> Column:
     """The text bytes of a ``tokens`` struct; the last offset must be their number."""
 
     @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = load_ranks(rank_file)
-        for batch in batches:
-            lists, ends = batch.field("ids"), batch.field("ends")
-            ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
-            last = ends.values.to_numpy()
-            texts = [bpe.decode(ids[a:b]) for a, b in zip(offsets, offsets[1:])]
-            if any(len(t) != (last[b - 1] if b > a else 0) for t, a, b in zip(texts, offsets, offsets[1:])):
-                raise ValueError("the ids and the token offsets belong to different texts")
-            yield pa.array(texts, pa.binary())
+    def decode(lists: pa.Array, sizes: pa.Array) -> pa.Array:
+        ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+        texts = pa.array((load_decoder(rank_file).decode(ids[a:b]) for a, b in zip(offsets, offsets[1:])), pa.binary())
+        if not pc.binary_length(texts).equals(sizes):
+            raise ValueError("the ids and the token offsets belong to different texts")
+        return texts
+
+    # Of the offsets only the last one is sent, as a batch has many more tokens than rows.
+    return decode(tokens["ids"], F.coalesce(F.get(tokens["ends"], F.size(tokens["ends"]) - 1), F.lit(0)))
+
+
+def bytes_digest(data: Column) -> Column:
+    """Lower-case hex SHA-256, worked out next to the Python step that makes ``data``, so that only digests leave it."""
+
+    @F.arrow_udf("string")
+    def digest(batch: pa.Array) -> pa.Array:
+        return pa.array((hashlib.sha256(x.as_buffer()).hexdigest() for x in batch), pa.string())
 
-    return decode(tokens)
+    return digest(data)
 
 
 def document_tokens(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -249,5 +274,5 @@ def document_tokens(spark: SparkSession, tables: str, tokenizer_dir: str | None
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded_bytes(F.col("tokens"), ranks), 256).alias("decoded_sha256"),
+        bytes_digest(decoded_bytes(F.col("tokens"), ranks)).alias("decoded_sha256"),
     )
