@@ -64,7 +64,7 @@ def line_chunks(text: str) -> list[tuple[int, int, bytes, list[bytes]]]:
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """A row for every chunk of lines: its document, ``place``, ``n`` lines, ``digest`` and ``windows``."""
+    """A row for every chunk of lines: its document and its ``turn``, ``place``, ``n`` lines, ``digest`` and ``windows``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,16 +75,16 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 of, *made = zip(*found) if found else [()] * 5
                 of = pa.array(of, pa.int32())
                 types = [pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.binary())]
-                columns = [batch.column("doc_id").take(of), batch.column("key").take(of), *map(pa.array, made, types)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "place", "n", "digest", "windows"])
+                columns = [*(batch.column(c).take(of) for c in ("turn", "doc_id", "key")), *map(pa.array, made, types)]
+                yield pa.RecordBatch.from_arrays(columns, ["turn", "doc_id", "key", "place", "n", "digest", "windows"])
 
-    schema = "doc_id long, key long, place int, n int, digest binary, windows array<binary>"
-    return docs.select("doc_id", "key", "text").mapInArrow(rows, schema)
+    schema = "turn int, doc_id long, key long, place int, n int, digest binary, windows array<binary>"
+    return docs.select("turn", "doc_id", "key", "text").mapInArrow(rows, schema)
 
 
 def _at() -> Column:
-    """Where a passage stands. A document without id comes after those with one."""
-    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "place")
+    """Where a passage stands: documents come by ``turn``, then by id."""
+    return F.struct("turn", "doc_id", "key", "place")
 
 
 def _repeated(passages: DataFrame, name: str) -> DataFrame:
@@ -101,10 +101,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     # Windows inside a chunk that goes have an earlier occurrence in its first one. The last one reaches beyond it.
     goes = F.coalesce(_at() > F.col("first"), F.lit(False))
     left = F.when(goes, F.slice("windows", F.col("n"), 1)).otherwise(F.col("windows"))
-    windows = chunks.join(known, "digest", "left").select("doc_id", "key", "place", F.posexplode(left).alias("i", "window"), goes.alias("goes"), "n")
+    windows = chunks.join(known, "digest", "left").select("turn", "doc_id", "key", "place", F.posexplode(left).alias("i", "window"), goes.alias("goes"), "n")
     place = F.col("place") + F.when(F.col("goes"), F.col("n") - 1).otherwise(F.col("i"))
-    windows = stored(windows.select("doc_id", "key", place.alias("place"), F.lit(2).alias("n"), F.col("window").alias("digest")), "line-windows")
-    columns = ["doc_id", "key", "place", "n", "digest", "first"]
+    windows = stored(windows.select("turn", "doc_id", "key", place.alias("place"), F.lit(2).alias("n"), F.col("window").alias("digest")), "line-windows")
+    columns = ["turn", "doc_id", "key", "place", "n", "digest", "first"]
     return chunks.join(known, "digest").select(columns).union(windows.join(_repeated(windows, "repeated-windows"), "digest").select(columns))
 
 
@@ -137,7 +137,7 @@ def _differing(texts: DataFrame, repeated: DataFrame) -> DataFrame:
     return compared.agg(F.min("passage").alias("low"), F.max("passage").alias("high")).where("low != high").select("digest")
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, last: str | None = None) -> DataFrame:
     """The columns of ``documents`` without repeated passages, with ``n_lines`` and ``n_removed_lines``.
 
     A passage has two lines or more, or is the only line of its document. The
@@ -146,9 +146,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     text stays NULL and empty texts stay empty, with one line. Rows equal in id and
     text are one document: both keep or lose the same lines. Other columns are
     dropped. Passages of equal digest but different bytes are left alone.
+
+    ``last`` names a boolean column, which is kept: documents for which it is true
+    come after all others. It must be the same in rows equal in id and text.
     """
-    columns = document_columns(docs)
-    keyed = docs.select(*(c for c in columns if c != "n_chars"), F.xxhash64("doc_id", "text").alias("key"))
+    columns = document_columns(docs) + [last] * bool(last)
+    # Documents without id come after those with one.
+    turn = F.col("doc_id").isNull().cast("int") + (F.when(F.col(last), 2).otherwise(0) if last else 0)
+    keyed = docs.select(*(c for c in columns if c != "n_chars"), F.xxhash64("doc_id", "text").alias("key"), turn.alias("turn"))
     repeated = stored(repeated_passages(keyed), "repeated-lines")
     texts = keyed.repartition("key")
     # In a run of equal lines, the window after the first one shares a line with it and is no repeat.

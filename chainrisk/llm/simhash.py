@@ -167,6 +167,24 @@ def near_duplicates(prints: DataFrame, radius: int = 3) -> DataFrame:
     return prints.join(placed.join(firsts, "component").select("fingerprint", "first"), "fingerprint")
 
 
+def _first_keys(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """``kept``, the keys of the documents that come first among their near copies."""
+    linked = near_duplicates(stored(fingerprints(docs, shingle_words), "simhash"), radius)
+    kept = linked.where((F.col("first.key") == F.col("key")) & F.col("first.doc_id").eqNullSafe(F.col("doc_id")))
+    return kept.select(F.col("key").alias("kept")).distinct()
+
+
+def mark_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """The columns of ``documents`` with ``near_copy``: whether the document has a near copy with a smaller ``doc_id``.
+
+    NULL and empty texts are one group. Rows equal in id and text are marked alike.
+    """
+    columns = document_columns(docs)
+    keyed = docs.select(*columns, F.xxhash64("doc_id", "text").alias("key"))
+    marked = keyed.join(_first_keys(docs, shingle_words, radius), F.col("key") == F.col("kept"), "left")
+    return marked.select(*columns, F.col("kept").isNull().alias("near_copy"))
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """One document of each group of near copies: the one with the smallest ``doc_id``.
 
@@ -174,9 +192,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     Columns other than those of ``documents`` are dropped.
     """
     columns = document_columns(docs)
-    linked = near_duplicates(stored(fingerprints(docs, shingle_words), "simhash"), radius)
-    kept = linked.where((F.col("first.key") == F.col("key")) & F.col("first.doc_id").eqNullSafe(F.col("doc_id")))
-    kept = kept.select(F.col("key").alias("kept")).distinct()
+    kept = _first_keys(docs, shingle_words, radius)
     keyed = docs.select(*columns, F.xxhash64("doc_id", "text").alias("key"))
     one = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return keyed.join(kept, F.col("key") == F.col("kept")).withColumn("n", one).where("n = 1").select(columns)

@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame that is written
 and read again as the next stage's ``docs``. All stages but the last return the
-columns of ``documents``.
+columns of ``documents``; the line stage adds ``near_copy`` for the one after it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from chainrisk.llm.columns import document_columns
 from chainrisk.llm.line_dedup import remove_repeated_lines
 from chainrisk.llm.mixing import mix_documents
 from chainrisk.llm.quality_rules import judge_documents
-from chainrisk.llm.simhash import drop_near_duplicates
+from chainrisk.llm.simhash import drop_near_duplicates, mark_near_duplicates
 from chainrisk.sinks.stored import stored
 from chainrisk.sources.tables import read_table
 
@@ -33,17 +33,19 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop passages that an earlier document has, and documents of which nothing is left.
 
-    Near copies go first, while their texts are whole: the few changed lines that
-    would be left of them no longer resemble the original.
+    ``near_copy`` marks near copies by their whole texts, as the few changed lines
+    that are left of them no longer resemble the original. They come after all other
+    documents, so that no passage is lost from a document that stays because one
+    that is to go has it too.
     """
-    whole = stored(drop_near_duplicates(docs), "without-near-copies")
-    cleaned = remove_repeated_lines(whole).where("n_removed_lines < n_lines")
-    return cleaned.select(document_columns(docs))
+    marked = stored(mark_near_duplicates(docs), "marked-near-copies")
+    cleaned = remove_repeated_lines(marked, last="near_copy").where("n_removed_lines < n_lines")
+    return cleaned.select(*document_columns(docs), "near_copy")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group of near copies, by their whole texts if marked, and by those they have now."""
+    return drop_near_duplicates(docs.where("not near_copy") if "near_copy" in docs.columns else docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

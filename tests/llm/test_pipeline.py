@@ -18,3 +18,17 @@ def test_copies_leave_no_scraps(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = drop_near_copies(spark, drop_repeated_lines(spark, docs, ""), "").collect()
     assert sorted(map(tuple, kept)) == [row for row in rows if row[0] % 100 == 0]
+
+
+def test_lines_of_near_copies_are_compared_too(spark):
+    rng = random.Random(6)
+    text = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(200)) for _ in range(9)]
+    added, own = ["a passage of", "two lines"], ["lines of", "another document"]
+    rows = [(1, text), (2, [*text, *added, "only", "here"]), (3, [*own, *added]), (4, [*text, *added]), (5, [*own, "and", "more"])]
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in rows], "doc_id long, text string")
+    cleaned = drop_repeated_lines(spark, docs, "")
+    # Document 3 keeps the passage that the near copies have too, as only it stays.
+    left = {r["doc_id"]: (r["text"].split("\n"), r["near_copy"]) for r in cleaned.collect()}
+    assert left == {1: (text, False), 2: (["only", "here"], True), 3: ([*own, *added], False), 5: (["and", "more"], False)}
+    kept = {r["doc_id"]: r["text"].split("\n") for r in drop_near_copies(spark, cleaned, "").collect()}
+    assert kept == {1: text, 3: [*own, *added], 5: ["and", "more"]}
