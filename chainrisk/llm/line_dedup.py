@@ -173,7 +173,8 @@ def remove_repeated_lines(docs: DataFrame, last: str | None = None) -> DataFrame
                 out.append({"text": text, "n_lines": n, "n_removed_lines": 0})
         return pa.array(out, pa.struct([("text", pa.string()), ("n_lines", pa.int32()), ("n_removed_lines", pa.int32())]))
 
-    cleaned = _with_places(texts, removed, "left").withColumn("clean", clean("text", "found"))
+    # Called deterministic, it would run once more for a caller's filter on the counts, in workers of its own.
+    cleaned = _with_places(texts, removed, "left").withColumn("clean", clean.asNondeterministic()("text", "found"))
     made = {"text": F.col("clean")["text"], "n_chars": F.length(F.col("clean")["text"]).cast("long")}
     kept = [made.get(c, F.col(c)).alias(c) for c in columns]
     return cleaned.select(*kept, F.col("clean")["n_lines"].alias("n_lines"), F.col("clean")["n_removed_lines"].alias("n_removed_lines"))

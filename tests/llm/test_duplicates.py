@@ -115,6 +115,12 @@ def test_lines_left_are_those_of_a_plain_version(spark):
     assert got[None]["text"] == ""
 
 
+def test_a_filter_on_the_counts_cleans_no_text_twice(spark, capsys):
+    docs = spark.createDataFrame([(1, "a\nb")], "doc_id long, text string")
+    remove_repeated_lines(docs).where("n_removed_lines < n_lines").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_chunks_are_cut_alike_in_other_surroundings():
     lines = [f"line {i}" for i in range(200)]
     cut = lambda text: {digest for _, n, digest, _ in line_chunks(text)}
