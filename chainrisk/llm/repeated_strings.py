@@ -41,7 +41,8 @@ class Stretches:
     A string has the gram in its first half or in its second one, so it also holds
     the bytes after the gram or those before it. ``after`` and ``before`` are hashes
     of the gram with these: equal strings have one of them in common, while other
-    strings around a frequent gram mostly have neither.
+    strings around a frequent gram mostly have neither. They have 40 bits, the upper
+    ones: next to the empty low bytes, a shuffle compresses them best.
     """
 
     def __init__(self, data: np.ndarray, ends: np.ndarray, length: int):
@@ -64,7 +65,7 @@ class Stretches:
         self.has_after, self.has_before = self.last >= self._halfway, self.first < self._halfway
         further = grams[np.minimum(at + room // 2, len(grams) - 1)], grams[np.maximum(at - room // 2, 0)]
         self.after, self.before = (
-            ((grams[at] * _BASE ^ other * factor) >> np.uint64(16)).astype(np.int64)
+            ((grams[at] * _BASE ^ other * factor) >> np.uint64(24) << np.uint64(24)).astype(np.int64)
             for other, factor in zip(further, (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)))
         )
 
@@ -290,7 +291,7 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 all_here = Stretches(data, ends, length)
                 wanted = batch.column("grams").slice(at, len(ends))
                 # A gram may be wanted by some texts of the group and stand in others: both are told apart by text.
-                mix = lambda g, w: g ^ (w.astype(np.int64) << 48)
+                mix = lambda g, w: g ^ w.astype(np.int64)  # a group has fewer than 2^24 texts
                 of = np.repeat(np.arange(len(ends)), np.diff(wanted.offsets.to_numpy()))
                 named = mix(wanted.flatten().to_numpy(), of)
                 after, before = (np.isin(mix(x, all_here.text), named) for x in (all_here.after, all_here.before))

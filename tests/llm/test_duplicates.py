@@ -9,7 +9,7 @@ import pytest
 
 from chainrisk.operators.components import connected_components
 from chainrisk.llm.line_dedup import cut_lines, line_chunks, remove_repeated_lines
-from chainrisk.llm.repeated_strings import SuffixOrder, find_repeats
+from chainrisk.llm.repeated_strings import Stretches, SuffixOrder, find_repeats
 from chainrisk.llm.simhash import drop_near_duplicates, fingerprint, fingerprints, near_duplicates
 
 SCHEMA = "doc_id long, text string, key string, owner string"
@@ -50,6 +50,13 @@ def test_spans_are_those_of_all_strings(spark):
     assert find_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_gram_hashes_fill_five_bytes_only():
+    data = np.random.default_rng(2).integers(0, 256, 5000).astype(np.uint8)
+    found = Stretches(data, np.array([5000]), 50)
+    for hashes in (found.after, found.before):
+        assert not (hashes & 0xFFFFFF).any() and len(set(hashes.tolist())) == len(hashes)
+
+
 def test_suffixes_come_out_in_byte_order():
     data = np.random.default_rng(1).integers(0, 3, 500).astype(np.uint8)
     starts = np.arange(450)
